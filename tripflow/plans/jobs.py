@@ -251,3 +251,33 @@ def pagerank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = e.where(m.isin(list(MAIN_MONTHS))).select(
         m.alias("Month"), F.col("pickup_location").alias("src"), F.col("dropoff_location").alias("dst"))
     return graph.pagerank(vertex_ids, edges, keys=["Month"])
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def trip_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.quality import field_quality
+    from tripflow.sources.tables import read_table
+
+    return field_quality(read_table(spark, data_dir, "trips"), load_zones(spark, data_dir))
+
+
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.quality import duplicate_rows
+    from tripflow.sources.tables import read_table
+
+    return duplicate_rows(read_table(spark, data_dir, "trips"))
+
+
+def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.quality import unmatched_locations
+    from tripflow.sources.tables import read_table
+
+    return unmatched_locations(read_table(spark, data_dir, "trips"), load_zones(spark, data_dir))
+
+
+def zone_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.quality import zone_lookup_problems
+
+    return zone_lookup_problems(load_zones(spark, data_dir))
