@@ -281,3 +281,30 @@ def zone_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripflow.operators.quality import zone_lookup_problems
 
     return zone_lookup_problems(load_zones(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivered CSV files
+
+
+def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows of every accepted line of the delivered files."""
+    from tripflow.sources.tables import load_trip_files
+    from tripflow.sources.trip_files import accepted_trips, classify_lines
+
+    return accepted_trips(classify_lines(load_trip_files(spark, data_dir)))
+
+
+def trip_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the ingest rejects, with their field counts."""
+    from tripflow.sources.tables import load_trip_files
+    from tripflow.sources.trip_files import classify_lines, rejected_lines
+
+    return rejected_lines(classify_lines(load_trip_files(spark, data_dir)))
+
+
+def trip_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: line counts by class, late and undated rows."""
+    from tripflow.sources.tables import load_trip_files
+    from tripflow.sources.trip_files import classify_lines, load_report
+
+    return load_report(classify_lines(load_trip_files(spark, data_dir)))
