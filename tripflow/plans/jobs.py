@@ -7,6 +7,8 @@ folder under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -308,3 +310,146 @@ def trip_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripflow.sources.trip_files import classify_lines, load_report
 
     return load_report(classify_lines(load_trip_files(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- anomalies
+
+MAIN_SPAN = (dt.date(2023, 1, 1), dt.date(2023, 5, 31))
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.anomalies import daily_volume_zscores
+
+    return daily_volume_zscores(enriched(spark, data_dir), *MAIN_SPAN, threshold=3.0)
+
+
+def zone_day_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.anomalies import zone_day_spikes
+
+    return zone_day_spikes(enriched(spark, data_dir), *MAIN_SPAN, k=3.0)
+
+
+def wait_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.anomalies import wait_outliers
+
+    return wait_outliers(enriched(spark, data_dir))
+
+
+def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.anomalies import trip_scores
+
+    return trip_scores(enriched(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate answers
+
+
+def approx_distinct_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.approximate import distinct_routes_per_month
+
+    return distinct_routes_per_month(enriched(spark, data_dir))
+
+
+def approx_wait_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.approximate import wait_quantiles_by_borough
+
+    return wait_quantiles_by_borough(enriched(spark, data_dir))
+
+
+def approx_median_pay_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.approximate import median_pay_by_period
+
+    return median_pay_by_period(enriched(spark, data_dir))
+
+
+def approx_top_zone_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.approximate import heavy_routes
+
+    return heavy_routes(enriched(spark, data_dir), share=0.01)
+
+
+def sampled_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators.approximate import sampled_monthly_counts
+
+    return sampled_monthly_counts(enriched(spark, data_dir), fraction=0.01)
+
+
+# ---------------------------------------------------------------- models
+
+
+def wait_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators import models
+
+    return models.wait_time_model(enriched(spark, data_dir))
+
+
+def pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators import models
+
+    return models.pay_model(enriched(spark, data_dir))
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripflow.operators import models
+
+    return models.daily_volume_forecast(enriched(spark, data_dir))
+
+
+# ---------------------------------------------------------------- saved reports and storage
+
+# The saved reports: name, builder over enriched trips, and the order of rows in the file.
+SAVED_REPORTS = (
+    ("monthly_trip_counts", reports.monthly_trip_counts, ["Month", "business"]),
+    ("monthly_platform_profit", reports.monthly_platform_profit, ["business_month"]),
+    ("monthly_driver_earnings", reports.monthly_driver_earnings, ["business_month"]),
+    ("daily_avg_wait", reports.daily_avg_wait, ["day"]),
+    ("log_monthly_trip_counts", reports.log_trip_counts, ["Month", "business"]),
+    ("log_platform_profit", reports.log_platform_profit, ["business_month"]),
+    ("log_driver_earnings", reports.log_driver_earnings, ["business_month"]),
+    ("daily_avg_wait_all_months", reports.daily_avg_wait_all_months, ["date"]),
+)
+
+
+def write_all_reports(spark: SparkSession, enriched_trips: DataFrame, out_dir: str,
+                      storage_options: dict[str, str] | None = None) -> DataFrame:
+    """Write every saved report to ``out_dir/<name>`` and return (report, path, row_count) per report."""
+    opts = storage_options or {}
+    summaries = []
+    for name, build, order in SAVED_REPORTS:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_report(build(enriched_trips), path, order, **opts)
+        written = spark.read.options(header=True, **opts).csv(path)
+        summaries.append(written.agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the trips once into a table, then write every saved report from it to its own folder."""
+    work = new_work_dir(spark, "run_all_reports")
+    enriched(spark, data_dir).write.parquet(f"{work}/enriched_trips")
+    e = spark.read.parquet(f"{work}/enriched_trips")
+    return write_all_reports(spark, e, f"{work}/reports")
+
+
+def object_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tables and write and reread a report with object-store settings taken from the environment.
+
+    With an S3-compatible endpoint in the environment the options route the
+    same calls to it; ``data_dir`` and the output folder would then be
+    ``s3a://`` URIs. Without one, the calls run against the given paths.
+    """
+    from tripflow.operators.enrich import enrich_trips
+    from tripflow.sources.object_store import s3a_options
+    from tripflow.sources.tables import type_trips, zone_lookup
+
+    opts = s3a_options()
+    root = data_dir.rstrip("/")
+    trips = type_trips(spark.read.options(**opts).parquet(f"{root}/trips.parquet"))
+    zones = zone_lookup(spark.read.options(**opts).parquet(f"{root}/zones.parquet"))
+    path = new_work_dir(spark, "object_store_io")
+    write_report(reports.monthly_trip_counts(enrich_trips(trips, zones)), path, ["Month", "business"], **opts)
+    return read_report(spark, path, MONTHLY_TRIP_COUNTS_SCHEMA, **opts)
