@@ -42,6 +42,25 @@ def test_pagerank_keys_are_independent_graphs(spark):
     assert got[(2, "2")] > got[(2, "1")] > 0
 
 
+@pytest.mark.parametrize("per_checkpoint", [1, 3, 50])
+def test_pagerank_does_not_depend_on_rounds_per_checkpoint(spark, per_checkpoint):
+    vertices = spark.createDataFrame([(v,) for v in EXPECTED], "id string")
+    # An edge to a vertex that is not listed carries no rank anywhere.
+    edges = spark.createDataFrame(EDGES + [("9", "1")], "src string, dst string")
+    got = {r["id"]: r["pagerank"]
+           for r in graph.pagerank(vertices, edges, rounds_per_checkpoint=per_checkpoint).collect()}
+    assert got.keys() == EXPECTED.keys()
+    for k, v in EXPECTED.items():
+        assert got[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_pagerank_stops_at_the_round_limit(spark):
+    vertices = spark.createDataFrame([(v,) for v in EXPECTED], "id string")
+    edges = spark.createDataFrame(EDGES, "src string, dst string")
+    with pytest.raises(RuntimeError):
+        graph.pagerank(vertices, edges, max_rounds=2).collect()
+
+
 def test_pagerank_rejects_bad_parameters(spark):
     v = spark.createDataFrame([("1",)], "id string")
     e = spark.createDataFrame([("1", "1")], "src string, dst string")

@@ -101,8 +101,27 @@ def degrees(g: ZoneGraph) -> DataFrame:
     return out.select("id", *[F.coalesce(F.col(c), zero).alias(c) for c in ("out_degree", "in_degree", "self_loops")])
 
 
+def _pagerank_round(state: DataFrame, out_edges: DataFrame, keys: Sequence[str], tol: float,
+                    damping: float) -> DataFrame:
+    """One round: senders pass ``delta * weight`` along their edges; each vertex sums what it gets.
+
+    ``out_edges`` holds a self row (``_self``) for every vertex, so the join
+    carries each vertex's rank forward and the round reads ``state`` once.
+    """
+    senders = state.select(*keys, F.col("id").alias("src"), "rank", "delta")
+    joined = senders.join(out_edges, [*keys, "src"], "inner").where(F.col("_self") | (F.col("delta") > tol))
+    zero = F.lit(0.0)
+    parts = joined.select(
+        *keys, F.col("dst").alias("id"),
+        F.when(F.col("_self"), F.col("rank")).otherwise(zero).alias("_rank"),
+        F.when(F.col("_self"), zero).otherwise(F.col("delta") * F.col("weight")).alias("_in"))
+    summed = parts.groupBy(*keys, "id").agg(F.sum("_rank").alias("_rank"), F.sum("_in").alias("_in"))
+    new_delta = F.col("_in") * F.lit(damping)
+    return summed.select(*keys, "id", (F.col("_rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+
+
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.17, tol: float = 0.01,
-             keys: Sequence[str] = (), max_rounds: int = 1000) -> DataFrame:
+             keys: Sequence[str] = (), max_rounds: int = 1000, rounds_per_checkpoint: int = 10) -> DataFrame:
     """Delta-propagating PageRank run until no rank change exceeds ``tol``.
 
     ``vertex_ids`` has ``(keys..., id)``, ``edges`` has ``(keys..., src, dst)``
@@ -112,34 +131,39 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, reset: float = 0.17, tol:
     edges; a vertex's new delta is (1 - reset) times what it received (0 if
     nothing) and is added to its rank. When nothing is sent, ranks are scaled
     to sum to the number of vertices of their graph. Returns ``(keys..., id, pagerank)``.
+
+    Once no delta exceeds ``tol`` a round changes nothing, so rounds are run
+    ``rounds_per_checkpoint`` at a time in one plan, and the state is
+    checkpointed and tested for convergence between the groups.
     """
     if not 0 < reset < 1:
         raise ValueError("reset must lie strictly between 0 and 1")
     if tol <= 0:
         raise ValueError("tol must be positive")
+    if rounds_per_checkpoint < 1:
+        raise ValueError("rounds_per_checkpoint must be at least 1")
     keys = list(keys)
     graph_keys = keys or ["_graph"]
     if not keys:
         vertex_ids = vertex_ids.withColumn("_graph", F.lit(0))
         edges = edges.withColumn("_graph", F.lit(0))
-    w = weighted_edges(edges, graph_keys).select(*graph_keys, "src", "dst", "weight").checkpoint()
-    state = (vertex_ids.select(*graph_keys, "id").distinct()
-             .select(*graph_keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))).checkpoint()
+    ids = vertex_ids.select(*graph_keys, "id").distinct()
+    weighted = (weighted_edges(edges, graph_keys)
+                .join(ids.select(*graph_keys, F.col("id").alias("dst")), [*graph_keys, "dst"], "left_semi")
+                .select(*graph_keys, "src", "dst", "weight", F.lit(False).alias("_self")))
+    selves = ids.select(*graph_keys, F.col("id").alias("src"), F.col("id").alias("dst"),
+                        F.lit(0.0).alias("weight"), F.lit(True).alias("_self"))
+    out_edges = weighted.unionByName(selves).checkpoint()
+    state = ids.select(*graph_keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")).checkpoint()
     damping = 1.0 - reset
-    for _ in range(max_rounds):
-        senders = state.where(F.col("delta") > tol)
-        if senders.isEmpty():
-            break
-        sent = senders.select(*graph_keys, F.col("id").alias("src"), "delta")
-        received = (sent.join(w, [*graph_keys, "src"], "inner")
-                    .groupBy(*graph_keys, F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("delta") * F.col("weight")).alias("_in")))
-        new_delta = F.coalesce(F.col("_in") * F.lit(damping), F.lit(0.0))
-        state = (state.join(received, [*graph_keys, "id"], "left")
-                 .select(*graph_keys, "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
-                 .checkpoint())
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+    rounds = 0
+    while not state.where(F.col("delta") > tol).isEmpty():
+        if rounds >= max_rounds:
+            raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
+        for _ in range(min(rounds_per_checkpoint, max_rounds - rounds)):
+            state = _pagerank_round(state, out_edges, graph_keys, tol, damping)
+            rounds += 1
+        state = state.checkpoint()
     totals = state.groupBy(*graph_keys).agg(F.sum("rank").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     ranked = state.join(totals, graph_keys, "inner").select(
         *graph_keys, "id", (F.col("rank") * F.col("_n") / F.col("_sum")).alias("pagerank"))
