@@ -34,9 +34,10 @@ def daily_volume_zscores(e: DataFrame, first: dt.date, last: dt.date, threshold:
     days = calendar(e.sparkSession, first, last)
     daily = days.join(counts, "date", "left").select(
         "date", F.coalesce("trip_count", F.lit(0).cast("long")).alias("trip_count"))
-    stats = daily.agg(F.avg("trip_count").alias("mean_count"), F.stddev_pop("trip_count").alias("sd_count"))
-    # The statistics are one row; an equi-join on a constant key attaches them to every date.
-    out = daily.withColumn("_k", F.lit(0)).join(F.broadcast(stats.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    # The range statistics are two numbers; they come back as literals for the per-date score.
+    stats = daily.agg(F.avg("trip_count").alias("m"), F.stddev_pop("trip_count").alias("sd")).first()
+    out = daily.withColumn("mean_count", F.lit(stats["m"]).cast("double")).withColumn(
+        "sd_count", F.lit(stats["sd"]).cast("double"))
     z = F.when(F.col("sd_count") > 0, (F.col("trip_count") - F.col("mean_count")) / F.col("sd_count"))
     return out.select("date", "trip_count", "mean_count", "sd_count", z.alias("z_score"),
                       F.coalesce(F.abs(z) >= F.lit(threshold), F.lit(False)).alias("is_anomaly"))

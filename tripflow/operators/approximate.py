@@ -49,9 +49,8 @@ def heavy_routes(e: DataFrame, share: float = 0.01) -> DataFrame:
     as a sketch and has no error; only pairs at or above the threshold are kept.
     """
     counts = e.groupBy("pickup_location", "dropoff_location").agg(F.count(F.lit(1)).alias("est_trip_count"))
-    total = counts.agg(F.sum("est_trip_count").alias("_n")).withColumn("_k", F.lit(0))
-    joined = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-    return (joined.where(F.col("est_trip_count") >= F.lit(share) * F.col("_n"))
+    total = counts.agg(F.sum("est_trip_count")).first()[0] or 0
+    return (counts.where(F.col("est_trip_count") >= F.lit(share) * F.lit(total))
             .select("pickup_location", "dropoff_location", "est_trip_count"))
 
 

@@ -24,8 +24,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.anomalies import calendar
-
 TRAIN_SPAN = (dt.date(2023, 1, 1), dt.date(2023, 4, 30))
 TEST_SPAN = (dt.date(2023, 5, 1), dt.date(2023, 5, 31))
 
@@ -71,17 +69,14 @@ def wait_time_model(e: DataFrame) -> DataFrame:
     rows = _features(e.where(F.col(label).isNotNull()), numeric).withColumn(label, F.col(label).cast("double"))
     train, test = _split(rows)
     model = regression_pipeline(label, categorical, numeric).fit(train)
-    mean_wait = train.agg(F.avg(label).alias("_m"))
-    scored = model.transform(test).withColumn("_k", F.lit(0)).join(
-        F.broadcast(mean_wait.withColumn("_k", F.lit(0))), "_k")
-    errors = scored.agg(
+    train_rows, mean_wait = train.agg(F.count(F.lit(1)), F.avg(label)).first()
+    baseline = F.lit(mean_wait).cast("double")
+    return model.transform(test).agg(
+        F.lit(train_rows).cast("long").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg(F.pow(F.col(label) - F.col("_m"), 2))).alias("rmse_baseline"),
+        F.sqrt(F.avg(F.pow(F.col(label) - baseline, 2))).alias("rmse_baseline"),
         F.sqrt(F.avg(F.pow(F.col(label) - F.col("prediction"), 2))).alias("rmse_model"),
     )
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return (counts.withColumn("_k", F.lit(0)).join(errors.withColumn("_k", F.lit(0)), "_k")
-            .select("train_rows", "test_rows", "rmse_baseline", "rmse_model"))
 
 
 def pay_model(e: DataFrame) -> DataFrame:
@@ -93,17 +88,16 @@ def pay_model(e: DataFrame) -> DataFrame:
     rows = _features(e.where(F.col(label).isNotNull()), numeric)
     train, test = _split(rows)
     model = regression_pipeline(label, categorical, numeric).fit(train)
+    train_rows = train.count()
     pred = model.transform(test)
-    test_mean = pred.agg(F.avg(label).alias("_m")).withColumn("_k", F.lit(0))
-    scored = pred.withColumn("_k", F.lit(0)).join(F.broadcast(test_mean), "_k")
-    fit = scored.agg(
+    test_mean = F.lit(pred.agg(F.avg(label)).first()[0]).cast("double")
+    fit = pred.agg(
+        F.lit(train_rows).cast("long").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.sum(F.pow(F.col(label) - F.col("prediction"), 2)).alias("_sse"),
-        F.sum(F.pow(F.col(label) - F.col("_m"), 2)).alias("_sst"),
+        F.sum(F.pow(F.col(label) - test_mean, 2)).alias("_sst"),
     )
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return (counts.withColumn("_k", F.lit(0)).join(fit.withColumn("_k", F.lit(0)), "_k")
-            .select("train_rows", "test_rows", (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2")))
+    return fit.select("train_rows", "test_rows", (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
 def canonical_business(business) -> F.Column:
@@ -118,14 +112,15 @@ def daily_volume_forecast(e: DataFrame, first: dt.date = dt.date(2023, 1, 1), la
     Returns business, date, forecast_trip_count and a 95% band from the
     residual spread of the fitted span (lower_trip_count, upper_trip_count).
     """
-    spark = e.sparkSession
+    if horizon_days < 1 or last < first:
+        raise ValueError("need horizon_days >= 1 and first <= last")
     b = canonical_business(F.col("business"))
     rows = e.where(F.col("date").between(F.lit(first), F.lit(last)) & b.isNotNull())
     counts = rows.groupBy(b.alias("business"), "date").agg(F.count(F.lit(1)).alias("n"))
     businesses = counts.select("business").distinct()
-    days = calendar(spark, first, last)
-    grid = (businesses.withColumn("_k", F.lit(0))
-            .join(F.broadcast(days.withColumn("_k", F.lit(0))), "_k").drop("_k"))
+    # Every business gets every date of the span (days without trips count 0),
+    # generated per business row: the span bounds it, not the trips.
+    grid = businesses.select("business", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
     t = F.datediff(F.col("date"), F.lit(first)).cast("double")
     daily = (grid.join(counts, ["business", "date"], "left")
              .select("business", "date", t.alias("t"), F.dayofweek("date").alias("dow"),
@@ -137,9 +132,8 @@ def daily_volume_forecast(e: DataFrame, first: dt.date = dt.date(2023, 1, 1), la
     season = fitted.groupBy("business", "dow").agg(F.avg("resid").alias("dow_effect"))
     spread = (fitted.join(season, ["business", "dow"])
               .groupBy("business").agg(F.stddev_pop(F.col("resid") - F.col("dow_effect")).alias("sd")))
-    future = calendar(spark, last + dt.timedelta(days=1), last + dt.timedelta(days=horizon_days))
-    ahead = (businesses.withColumn("_k", F.lit(0))
-             .join(F.broadcast(future.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    future = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon_days)))
+    ahead = (businesses.select("business", F.explode(future).alias("date"))
              .withColumn("t", F.datediff(F.col("date"), F.lit(first)).cast("double"))
              .withColumn("dow", F.dayofweek("date")))
     out = ahead.join(trend, "business").join(season, ["business", "dow"], "left").join(spread, "business")
