@@ -5,7 +5,9 @@ for unseen or null labels, one-hot encoding, mean imputation with a missing
 flag, linear least squares). Training is a distributed pass that aggregates
 the normal equations, so its cost grows with the rows but its state only
 with the number of features. Rows are split by date: January to April
-train, May tests.
+train, May tests. The training rows, cut to the model's columns, are
+persisted (memory, spilling to disk) for the few passes of the fit and
+released afterwards; a lost executor's share is recomputed from the scan.
 
 The forecast fits, per business, a linear trend and a day-of-week effect
 to the daily counts with built-in aggregates (``regr_slope``,
@@ -18,7 +20,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -61,15 +64,27 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
+def _fit(pipeline: Pipeline, train: DataFrame, label: str) -> tuple[PipelineModel, int, float | None]:
+    """Fit ``pipeline`` on persisted training rows; also return their count and mean label."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(train)
+        rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(label)).first()
+    finally:
+        train.unpersist()
+    return model, rows, mean_label
+
+
 def wait_time_model(e: DataFrame) -> DataFrame:
     """Held-out error of a linear model of the wait, against predicting the mean training wait."""
     label = "request_to_pickup"
     numeric = ["trip_length"]
     categorical = ["pickup_location", "dropoff_location", "Pickup_Borough", "time_of_day", "business", "day_of_week"]
-    rows = _features(e.where(F.col(label).isNotNull()), numeric).withColumn(label, F.col(label).cast("double"))
+    rows = (_features(e.where(F.col(label).isNotNull()), numeric)
+            .select("date", F.col(label).cast("double").alias(label), *categorical, *numeric,
+                    *[f"{c}_missing" for c in numeric]))
     train, test = _split(rows)
-    model = regression_pipeline(label, categorical, numeric).fit(train)
-    train_rows, mean_wait = train.agg(F.count(F.lit(1)), F.avg(label)).first()
+    model, train_rows, mean_wait = _fit(regression_pipeline(label, categorical, numeric), train, label)
     baseline = F.lit(mean_wait).cast("double")
     return model.transform(test).agg(
         F.lit(train_rows).cast("long").alias("train_rows"),
@@ -85,19 +100,20 @@ def pay_model(e: DataFrame) -> DataFrame:
     numeric = ["trip_length", "request_to_pickup"]
     categorical = ["time_of_day", "Pickup_Borough", "Dropoff_Borough", "Pickup_service_zone",
                    "Dropoff_service_zone", "business"]
-    rows = _features(e.where(F.col(label).isNotNull()), numeric)
+    rows = (_features(e.where(F.col(label).isNotNull()), numeric)
+            .select("date", label, *categorical, *numeric, *[f"{c}_missing" for c in numeric]))
     train, test = _split(rows)
-    model = regression_pipeline(label, categorical, numeric).fit(train)
-    train_rows = train.count()
-    pred = model.transform(test)
-    test_mean = F.lit(pred.agg(F.avg(label)).first()[0]).cast("double")
-    fit = pred.agg(
-        F.lit(train_rows).cast("long").alias("train_rows"),
+    model, train_rows, _ = _fit(regression_pipeline(label, categorical, numeric), train, label)
+    # One pass over the held-out rows: the total sum of squares comes from the
+    # label's variance (n * var_pop), so no separate pass for the test mean.
+    y = F.col(label).cast("double")
+    fit = model.transform(test).agg(
         F.count(F.lit(1)).alias("test_rows"),
-        F.sum(F.pow(F.col(label) - F.col("prediction"), 2)).alias("_sse"),
-        F.sum(F.pow(F.col(label) - test_mean, 2)).alias("_sst"),
+        F.sum(F.pow(y - F.col("prediction"), 2)).alias("_sse"),
+        (F.var_pop(y) * F.count(y)).alias("_sst"),
     )
-    return fit.select("train_rows", "test_rows", (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
+    return fit.select(F.lit(train_rows).cast("long").alias("train_rows"), "test_rows",
+                      (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
 def canonical_business(business) -> F.Column:
