@@ -99,6 +99,10 @@ def daily_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_trip_volume(enriched(spark, data_dir))
 
 
+def weekly_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_trip_volume(enriched(spark, data_dir))
+
+
 def trips_per_local_day(spark: SparkSession, data_dir: str, tz: str = "America/New_York") -> DataFrame:
     """Enriched trips per calendar day in the city's time zone, from the raw date seconds."""
     from tripflow.operators.enrich import enrich_trips

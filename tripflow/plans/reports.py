@@ -41,6 +41,19 @@ def daily_trip_volume(e: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
 
+def week_start(date) -> F.Column:
+    """The Monday that starts the ISO week of ``date`` (date arithmetic only, no time zone)."""
+    d = F.col(date) if isinstance(date, str) else date
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def weekly_trip_volume(e: DataFrame) -> DataFrame:
+    """Trips per ISO week (keyed by its Monday) and business: the coarser series behind the daily one."""
+    return (e.where(F.col("date").isNotNull())
+            .groupBy(week_start("date").alias("week_start"), "business")
+            .agg(F.count(F.lit(1)).alias("trip_count")))
+
+
 # ---------------------------------------------------------------- money per month
 
 
