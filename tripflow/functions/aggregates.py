@@ -20,14 +20,33 @@ def _hundredths(value: Column) -> Column:
     return F.round(value * F.lit(_SCALE)).cast("long")
 
 
+def hundredths_sum(value: Column) -> Column:
+    """Sum of the non-null values in whole hundredths (a long); null when every value is null.
+
+    Partial sums of this kind add up exactly, so they can be stored in a
+    rollup and summed again at a coarser grain.
+    """
+    return F.sum(_hundredths(value))
+
+
+def from_hundredths(total: Column) -> Column:
+    """A sum in whole hundredths as the nearest double."""
+    return total.cast("double") / F.lit(float(_SCALE))
+
+
+def mean_from_hundredths(total: Column, count: Column) -> Column:
+    """The mean of values whose sum in hundredths is ``total`` over ``count`` values; null for none."""
+    return F.try_divide(total.cast("double"), count * F.lit(float(_SCALE)))
+
+
 def exact_sum(value: Column) -> Column:
     """Exact sum of the non-null values as a double; null when every value is null."""
-    return F.sum(_hundredths(value)).cast("double") / F.lit(float(_SCALE))
+    return from_hundredths(hundredths_sum(value))
 
 
 def exact_mean(value: Column) -> Column:
     """Mean of the non-null values from the exact sum; null when there is none."""
-    return F.try_divide(F.sum(_hundredths(value)).cast("double"), F.count(value) * F.lit(float(_SCALE)))
+    return mean_from_hundredths(hundredths_sum(value), F.count(value))
 
 
 def float32_sum(value: Column) -> Column:

@@ -401,27 +401,35 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- saved reports and storage
 
-# The saved reports: name, builder over enriched trips, and the order of rows in the file.
+# The saved reports: name, builder over the business-date rollup, and the order of rows in the file.
 SAVED_REPORTS = (
-    ("monthly_trip_counts", reports.monthly_trip_counts, ["Month", "business"]),
-    ("monthly_platform_profit", reports.monthly_platform_profit, ["business_month"]),
-    ("monthly_driver_earnings", reports.monthly_driver_earnings, ["business_month"]),
-    ("daily_avg_wait", reports.daily_avg_wait, ["day"]),
-    ("log_monthly_trip_counts", reports.log_trip_counts, ["Month", "business"]),
-    ("log_platform_profit", reports.log_platform_profit, ["business_month"]),
-    ("log_driver_earnings", reports.log_driver_earnings, ["business_month"]),
-    ("daily_avg_wait_all_months", reports.daily_avg_wait_all_months, ["date"]),
+    ("monthly_trip_counts", reports.monthly_trip_counts_from_rollup, ["Month", "business"]),
+    ("monthly_platform_profit", reports.monthly_platform_profit_from_rollup, ["business_month"]),
+    ("monthly_driver_earnings", reports.monthly_driver_earnings_from_rollup, ["business_month"]),
+    ("daily_avg_wait", reports.daily_avg_wait_from_rollup, ["day"]),
+    ("log_monthly_trip_counts", reports.log_trip_counts_from_rollup, ["Month", "business"]),
+    ("log_platform_profit", reports.log_platform_profit_from_rollup, ["business_month"]),
+    ("log_driver_earnings", reports.log_driver_earnings_from_rollup, ["business_month"]),
+    ("daily_avg_wait_all_months", reports.daily_avg_wait_all_months_from_rollup, ["date"]),
 )
 
 
 def write_all_reports(spark: SparkSession, enriched_trips: DataFrame, out_dir: str,
                       storage_options: dict[str, str] | None = None) -> DataFrame:
-    """Write every saved report to ``out_dir/<name>`` and return (report, path, row_count) per report."""
+    """Write every saved report to ``out_dir/<name>`` and return (report, path, row_count) per report.
+
+    The enriched trips are read once, into the business-date rollup written to
+    ``out_dir/daily_business_rollup``; every report is an aggregate of that
+    table, which holds one row per business and date whatever the trip count.
+    """
     opts = storage_options or {}
+    root = out_dir.rstrip("/")
+    reports.daily_business_rollup(enriched_trips).write.options(**opts).parquet(f"{root}/daily_business_rollup")
+    rollup = spark.read.options(**opts).parquet(f"{root}/daily_business_rollup")
     summaries = []
     for name, build, order in SAVED_REPORTS:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(build(enriched_trips), path, order, **opts)
+        path = f"{root}/{name}"
+        write_report(build(rollup), path, order, **opts)
         written = spark.read.options(header=True, **opts).csv(path)
         summaries.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"))
@@ -432,11 +440,8 @@ def write_all_reports(spark: SparkSession, enriched_trips: DataFrame, out_dir: s
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the trips once into a table, then write every saved report from it to its own folder."""
-    work = new_work_dir(spark, "run_all_reports")
-    enriched(spark, data_dir).write.parquet(f"{work}/enriched_trips")
-    e = spark.read.parquet(f"{work}/enriched_trips")
-    return write_all_reports(spark, e, f"{work}/reports")
+    """Load and enrich the trips once, roll them up by business and date, and write every saved report."""
+    return write_all_reports(spark, enriched(spark, data_dir), f"{new_work_dir(spark, 'run_all_reports')}/reports")
 
 
 def object_store_io(spark: SparkSession, data_dir: str) -> DataFrame:

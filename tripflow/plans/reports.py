@@ -1,10 +1,12 @@
 """The trip analyses, each a function of enriched trips returning a DataFrame.
 
 Every analysis is one declarative plan: a single scan of the trips, the two
-broadcast zone joins and one partial-then-final aggregation, so heavy keys
+broadcast zone joins and a partial-then-final aggregation, so heavy keys
 (one business holds most trips, one airport a tenth of the pickups) are
 combined inside each task before any shuffle. Rankings and label grids run
-on the aggregated rows only.
+on the aggregated rows only. The saved reports (monthly counts, money and
+wait by day) are aggregates of :func:`daily_business_rollup`, so a run that
+writes all of them reads the trips once and the small rollup thereafter.
 """
 
 from __future__ import annotations
@@ -14,7 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.aggregates import exact_mean, exact_sum, float32_sum, log10_positive
+from tripflow.functions.aggregates import (
+    exact_mean,
+    exact_sum,
+    float32_sum,
+    from_hundredths,
+    hundredths_sum,
+    log10_positive,
+    mean_from_hundredths,
+)
 from tripflow.functions.labels import business_month, route_label
 from tripflow.operators.ranking import per_label, top_k, top_k_per_group
 from tripflow.schema import BUSINESSES, MAIN_MONTHS, PERIODS, enriched_columns
@@ -27,12 +37,33 @@ def enriched_trip_count(e: DataFrame) -> DataFrame:
     return e.agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+def daily_business_rollup(e: DataFrame) -> DataFrame:
+    """Per business and date: trips, exact pay and profit sums and the wait sum and count.
+
+    Money and wait sums are whole hundredths (longs), so they add up exactly
+    at any coarser grain. Its size is bounded by businesses x dates, not by
+    the trips; every saved report (monthly counts, money and wait by day) is
+    an aggregate of it. Null businesses and dates are groups like any other.
+    """
+    return e.groupBy("business", "date").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        hundredths_sum(F.col("driver_total_pay")).alias("driver_total_pay_hundredths"),
+        hundredths_sum(F.col("rideshare_profit")).alias("rideshare_profit_hundredths"),
+        hundredths_sum(F.col("request_to_pickup")).alias("request_to_pickup_hundredths"),
+        F.count("request_to_pickup").alias("request_to_pickup_count"),
+    )
+
+
 def monthly_trip_counts(e: DataFrame, months: Sequence[int] | None = MAIN_MONTHS) -> DataFrame:
     """Trips per business and month number (any year); ``months=None`` keeps every month."""
+    return monthly_trip_counts_from_rollup(daily_business_rollup(e), months)
+
+
+def monthly_trip_counts_from_rollup(r: DataFrame, months: Sequence[int] | None = MAIN_MONTHS) -> DataFrame:
     m = F.month("date")
-    rows = e.where(m.isNotNull()) if months is None else e.where(m.isin(list(months)))
+    rows = r.where(m.isNotNull()) if months is None else r.where(m.isin(list(months)))
     return (rows.groupBy("business", m.alias("Month"))
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+            .agg(F.sum("trip_count").alias("trip_count")))
 
 
 def daily_trip_volume(e: DataFrame) -> DataFrame:
@@ -57,25 +88,45 @@ def weekly_trip_volume(e: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- money per month
 
 
-def _by_business_month(e: DataFrame, measure: str, name: str, float32: bool) -> DataFrame:
+def _by_business_month(r: DataFrame, measure: str, name: str) -> DataFrame:
     key = business_month(F.col("business"), F.month("date")).alias("business_month")
-    agg = float32_sum(F.col(measure)) if float32 else exact_sum(F.col(measure))
-    return e.groupBy(key).agg(agg.alias(name))
+    return r.groupBy(key).agg(from_hundredths(F.sum(f"{measure}_hundredths")).alias(name))
+
+
+def _float32_by_business_month(e: DataFrame, measure: str, name: str) -> DataFrame:
+    key = business_month(F.col("business"), F.month("date")).alias("business_month")
+    return e.groupBy(key).agg(float32_sum(F.col(measure)).alias(name))
 
 
 def monthly_platform_profit(e: DataFrame, float32: bool = False) -> DataFrame:
     """Sum of rideshare_profit per ``Uber5``-style label, every month; ``float32`` narrows each value first."""
-    return _by_business_month(e, "rideshare_profit", "platform_profits", float32)
+    if float32:
+        return _float32_by_business_month(e, "rideshare_profit", "platform_profits")
+    return monthly_platform_profit_from_rollup(daily_business_rollup(e))
+
+
+def monthly_platform_profit_from_rollup(r: DataFrame) -> DataFrame:
+    return _by_business_month(r, "rideshare_profit", "platform_profits")
 
 
 def monthly_driver_earnings(e: DataFrame, float32: bool = False) -> DataFrame:
     """Sum of driver_total_pay per ``Uber5``-style label, every month."""
-    return _by_business_month(e, "driver_total_pay", "driver_earnings", float32)
+    if float32:
+        return _float32_by_business_month(e, "driver_total_pay", "driver_earnings")
+    return monthly_driver_earnings_from_rollup(daily_business_rollup(e))
+
+
+def monthly_driver_earnings_from_rollup(r: DataFrame) -> DataFrame:
+    return _by_business_month(r, "driver_total_pay", "driver_earnings")
 
 
 def log_trip_counts(e: DataFrame) -> DataFrame:
     """Monthly counts with an ``Uber-1`` label and the base-10 logarithm of the count."""
-    c = monthly_trip_counts(e)
+    return log_trip_counts_from_rollup(daily_business_rollup(e))
+
+
+def log_trip_counts_from_rollup(r: DataFrame) -> DataFrame:
+    c = monthly_trip_counts_from_rollup(r)
     return c.select(
         "business", "Month", "trip_count",
         business_month(F.col("business"), F.col("Month"), "-").alias("business_month"),
@@ -85,14 +136,22 @@ def log_trip_counts(e: DataFrame) -> DataFrame:
 
 def log_platform_profit(e: DataFrame) -> DataFrame:
     """Monthly platform profit with its base-10 logarithm, null where the total is not positive."""
-    p = monthly_platform_profit(e)
+    return log_platform_profit_from_rollup(daily_business_rollup(e))
+
+
+def log_platform_profit_from_rollup(r: DataFrame) -> DataFrame:
+    p = monthly_platform_profit_from_rollup(r)
     return p.select("business_month", "platform_profits",
                     log10_positive(F.col("platform_profits")).alias("log_platform_profit"))
 
 
 def log_driver_earnings(e: DataFrame) -> DataFrame:
     """Monthly driver earnings with its base-10 logarithm, null where the total is not positive."""
-    d = monthly_driver_earnings(e)
+    return log_driver_earnings_from_rollup(daily_business_rollup(e))
+
+
+def log_driver_earnings_from_rollup(r: DataFrame) -> DataFrame:
+    d = monthly_driver_earnings_from_rollup(r)
     return d.select("business_month", "driver_earnings",
                     log10_positive(F.col("driver_earnings")).alias("log_drivers_earnings"))
 
@@ -270,17 +329,27 @@ def wait_by_borough_and_period(e: DataFrame, periods: Sequence[str] = PERIODS) -
 
 def daily_avg_wait(e: DataFrame, month: int = 1) -> DataFrame:
     """Mean wait per day of month for trips of month number ``month`` (any year), by day."""
-    rows = e.where(F.month("date") == F.lit(month))
-    out = rows.groupBy(F.dayofmonth("date").alias("day")).agg(
-        exact_mean(F.col("request_to_pickup")).alias("average_waiting_time"))
+    return daily_avg_wait_from_rollup(daily_business_rollup(e), month)
+
+
+def _mean_wait() -> F.Column:
+    return mean_from_hundredths(F.sum("request_to_pickup_hundredths"), F.sum("request_to_pickup_count"))
+
+
+def daily_avg_wait_from_rollup(r: DataFrame, month: int = 1) -> DataFrame:
+    rows = r.where(F.month("date") == F.lit(month))
+    out = rows.groupBy(F.dayofmonth("date").alias("day")).agg(_mean_wait().alias("average_waiting_time"))
     return out.orderBy("day")
 
 
 def daily_avg_wait_all_months(e: DataFrame) -> DataFrame:
     """Trips and mean wait for every calendar date."""
-    return (e.where(F.col("date").isNotNull()).groupBy("date")
-            .agg(F.count(F.lit(1)).alias("trip_count"),
-                 exact_mean(F.col("request_to_pickup")).alias("average_waiting_time")))
+    return daily_avg_wait_all_months_from_rollup(daily_business_rollup(e))
+
+
+def daily_avg_wait_all_months_from_rollup(r: DataFrame) -> DataFrame:
+    return (r.where(F.col("date").isNotNull()).groupBy("date")
+            .agg(F.sum("trip_count").alias("trip_count"), _mean_wait().alias("average_waiting_time")))
 
 
 # ---------------------------------------------------------------- corridors and previews
