@@ -172,3 +172,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     e8 = enrich_trips(type_trips(raw_trips_df(spark).repartition(8)), zones_df(spark))
     for fn in (reports.monthly_business_summary, reports.borough_route_summary, reports.time_of_day_summary):
         assert sorted(map(str, fn(e1).collect())) == sorted(map(str, fn(e8).collect()))
+
+
+def test_duplicate_rows_are_exact_despite_shared_fingerprints(spark):
+    from tripflow.operators.quality import duplicate_rows
+
+    # Made-up rows: the hash skips nulls, so ("a", None) and (None, "a") share a
+    # fingerprint although they differ; each occurs once and must not be reported.
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "b"), ("b", "b"), ("b", "b"), ("b ", "b"),
+            (None, None), (None, None), ("12", "x"), ("12.0", "x")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    expected = [("a", None, 2), ("b", "b", 3), (None, None, 2)]
+    two_pass = duplicate_rows(df, ["p", "q"])
+    direct = duplicate_rows(df, ["p", "q"], max_candidates=0)
+    for got in (two_pass, direct):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
