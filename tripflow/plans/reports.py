@@ -60,6 +60,7 @@ def monthly_trip_counts(e: DataFrame, months: Sequence[int] | None = MAIN_MONTHS
 
 
 def monthly_trip_counts_from_rollup(r: DataFrame, months: Sequence[int] | None = MAIN_MONTHS) -> DataFrame:
+    """:func:`monthly_trip_counts` from a :func:`daily_business_rollup`."""
     m = F.month("date")
     rows = r.where(m.isNotNull()) if months is None else r.where(m.isin(list(months)))
     return (rows.groupBy("business", m.alias("Month"))
@@ -106,6 +107,7 @@ def monthly_platform_profit(e: DataFrame, float32: bool = False) -> DataFrame:
 
 
 def monthly_platform_profit_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`monthly_platform_profit` (exact sums) from a :func:`daily_business_rollup`."""
     return _by_business_month(r, "rideshare_profit", "platform_profits")
 
 
@@ -117,6 +119,7 @@ def monthly_driver_earnings(e: DataFrame, float32: bool = False) -> DataFrame:
 
 
 def monthly_driver_earnings_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`monthly_driver_earnings` (exact sums) from a :func:`daily_business_rollup`."""
     return _by_business_month(r, "driver_total_pay", "driver_earnings")
 
 
@@ -126,6 +129,7 @@ def log_trip_counts(e: DataFrame) -> DataFrame:
 
 
 def log_trip_counts_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`log_trip_counts` from a :func:`daily_business_rollup`."""
     c = monthly_trip_counts_from_rollup(r)
     return c.select(
         "business", "Month", "trip_count",
@@ -140,6 +144,7 @@ def log_platform_profit(e: DataFrame) -> DataFrame:
 
 
 def log_platform_profit_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`log_platform_profit` from a :func:`daily_business_rollup`."""
     p = monthly_platform_profit_from_rollup(r)
     return p.select("business_month", "platform_profits",
                     log10_positive(F.col("platform_profits")).alias("log_platform_profit"))
@@ -151,6 +156,7 @@ def log_driver_earnings(e: DataFrame) -> DataFrame:
 
 
 def log_driver_earnings_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`log_driver_earnings` from a :func:`daily_business_rollup`."""
     d = monthly_driver_earnings_from_rollup(r)
     return d.select("business_month", "driver_earnings",
                     log10_positive(F.col("driver_earnings")).alias("log_drivers_earnings"))
@@ -337,6 +343,7 @@ def _mean_wait() -> F.Column:
 
 
 def daily_avg_wait_from_rollup(r: DataFrame, month: int = 1) -> DataFrame:
+    """:func:`daily_avg_wait` from a :func:`daily_business_rollup`."""
     rows = r.where(F.month("date") == F.lit(month))
     out = rows.groupBy(F.dayofmonth("date").alias("day")).agg(_mean_wait().alias("average_waiting_time"))
     return out.orderBy("day")
@@ -348,6 +355,7 @@ def daily_avg_wait_all_months(e: DataFrame) -> DataFrame:
 
 
 def daily_avg_wait_all_months_from_rollup(r: DataFrame) -> DataFrame:
+    """:func:`daily_avg_wait_all_months` from a :func:`daily_business_rollup`."""
     return (r.where(F.col("date").isNotNull()).groupBy("date")
             .agg(F.sum("trip_count").alias("trip_count"), _mean_wait().alias("average_waiting_time")))
 
