@@ -6,8 +6,9 @@
    each (their prefixes). Prefix n-grams are dealt out by hash; those of a single
    set go. Length and position bound the overlap of the sets that are left.
 3. Sets that share a prefix n-gram are first compared with one pivot of that
-   n-gram, which joins most groups of near copies with few comparisons. Pairs
-   already in one component need no comparison; all others get one.
+   n-gram. N-grams have different pivots, so most groups of near copies become
+   one component with few comparisons. Pairs within a component need no
+   comparison; all others get one.
 4. Counts of n-grams by hash range bound the overlap once more (the suffix
    filter). What passes is verified on the full sets, once per pair.
 
@@ -31,7 +32,7 @@ from tripflow.llm.hash_filter import as_long, hash_bitmap, in_bitmap
 from tripflow.plans.context import new_work_dir
 
 BUCKET_BITS = 17
-RANGES = 16
+RANGES = 128
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,31 +128,48 @@ def _shared_prefixes(docs: DataFrame, like: Similarity, counts: np.ndarray, fold
                                                  ["gram", "set", "n", "place"])
 
     same = Window.partitionBy("gram").orderBy("set")
+    others = [F.lag("set").over(same), F.lead("set").over(same)]
     rows = docs.select("text").mapInArrow(run, "gram long, set long, n int, place int")
-    (rows.withColumn("pivot", F.first(F.struct("set", "n", "place")).over(same))
-     .withColumn("later", F.lead("set").over(same))
-     .where("pivot.set <> set or later <> set").drop("later")
+    (rows.withColumn("others", F.array(*others)).where("exists(others, x -> x <> set)").drop("others")
      .write.parquet(f"{folder}/shared"))
     return docs.sparkSession.read.parquet(f"{folder}/shared").dropDuplicates(["gram", "set"])
 
 
+def _tightened(shared: DataFrame, like: Similarity, folder: str, rounds: int = 2) -> DataFrame:
+    """Shared prefix n-grams with better places, and a pivot for each n-gram: one of its sets, chosen by hash.
+
+    Prefix n-grams that no other set has cannot be in an overlap, wherever they stand. Counting them before the
+    shared ones raises the places, and sets that differ too much from all others go. Then others may be alone.
+    """
+    own = Window.partitionBy("set")
+    size = F.expr(f"n - ceil(n * {like.percent} / 100) + 1")
+    for _ in range(rounds):
+        shared = (shared.withColumn("place", size - F.count("*").over(own) + F.row_number().over(own.orderBy("place")) - 1)
+                  .where(f"(n - place) * 100 >= n * {like.percent}"))
+        pivots = shared.groupBy("gram").agg(F.min_by(F.struct("set", "n", "place"), F.xxhash64("set", "gram")).alias("pivot"),
+                                            F.count("*").alias("sets"))
+        shared = shared.drop("pivot").join(pivots.where("sets > 1").drop("sets"), "gram")
+    shared.write.parquet(f"{folder}/tightened")
+    return shared.sparkSession.read.parquet(f"{folder}/tightened")
+
+
 def _may_link(like: Similarity, a: str, b: str) -> str:
     """SQL test by length and by the places of the first shared n-gram."""
     return (f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {like.percent} and "
             f"least({a}.n - {a}.place, {b}.n - {b}.place) * {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
 
 
-def _candidate_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, like: Similarity, folder: str) -> DataFrame:
-    """The n-grams of each set that is in a pair, and how many lie in each hash range.
+def _candidate_sets(docs: DataFrame, described: DataFrame, shared: DataFrame, like: Similarity, folder: str) -> DataFrame:
+    """The n-grams of each set that shares a prefix n-gram, and how many lie in each hash range.
 
     Only the first document of such a set is read again, found by a bitmap of document ids.
     """
-    wanted = described.join(pairs.select("a").union(pairs.select("b")).toDF("set").distinct(), "set", "left_semi")
+    wanted = described.join(shared.select("set").distinct(), "set", "left_semi")
     bitmap = hash_bitmap(wanted.groupBy("set").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")).select("doc_id"))
 
     def from_sets(sets: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.array([set_id(g) for g in sets], dtype=np.uint64)
-        ranges = [np.bincount(g >> np.uint64(60), minlength=RANGES) for g in sets]
+        ranges = [np.bincount(g >> np.uint64(57), minlength=RANGES) for g in sets]
         return pa.RecordBatch.from_arrays(
             [pa.array(as_long(ids)), pa.array([as_long(g) for g in sets], pa.list_(pa.int64())),
              pa.array([len(g) for g in sets], pa.int64()), pa.array(ranges, pa.list_(pa.int32()))],
@@ -164,21 +182,22 @@ def _candidate_sets(docs: DataFrame, described: DataFrame, pairs: DataFrame, lik
                 yield from_sets(sets)
 
     (docs.select("doc_id", "text").mapInArrow(run, "set long, grams array<bigint>, n long, ranges array<int>")
-     .write.parquet(folder))
-    return docs.sparkSession.read.parquet(folder)
+     .write.parquet(f"{folder}/sets"))
+    return docs.sparkSession.read.parquet(f"{folder}/sets").dropDuplicates(["set"])
+
+
+def _suffix_filter(like: Similarity, a: str, b: str) -> str:
+    """SQL test by the counts of n-grams in hash ranges, whose smaller ones bound the overlap."""
+    return (f"aggregate(zip_with({a}.ranges, {b}.ranges, (i, j) -> least(i, j)), 0, (s, i) -> s + i) "
+            f"* {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
 
 
-def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, like: Similarity, folder: str) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) that are similar enough, each compared once."""
-    sets = _candidate_sets(docs, described, pairs, like, f"{folder}-sets").dropDuplicates(["set"])
-    small = sets.select("set", "n", "ranges")
-    need = f"(n_a + n_b) * {like.percent}"
-    close = (pairs.join(small.toDF("a", "n_a", "ranges_a"), "a").join(small.toDF("b", "n_b", "ranges_b"), "b")
-             .where("aggregate(zip_with(ranges_a, ranges_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x) "
-                    f"* {100 + like.percent} >= {need}").drop("ranges_a", "ranges_b"))
-    grams = sets.select("set", "grams")
-    return (close.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
-            .where(f"size(array_intersect(grams_a, grams_b)) * {100 + like.percent} >= {need}").select("a", "b"))
+    grams = sets.select("set", "n", "grams")
+    return (pairs.join(grams.toDF("a", "n_a", "grams_a"), "a").join(grams.toDF("b", "n_b", "grams_b"), "b")
+            .where(f"size(array_intersect(grams_a, grams_b)) * {100 + like.percent} >= (n_a + n_b) * {like.percent}")
+            .select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -190,25 +209,29 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     spark = docs.sparkSession
     folder = new_work_dir(spark, "jaccard")
     described, counts = _describe(docs, like, folder)
-    shared = _shared_prefixes(docs, like, counts, folder)
+    shared = _tightened(_shared_prefixes(docs, like, counts, folder), like, folder)
+    sets = _candidate_sets(docs, described, shared, like, folder)
+    ranges = sets.select("set", "n", "ranges")
     to_pivot = (shared.where("pivot.set <> set").withColumn("own", F.struct("n", "place"))
-                .where(_may_link(like, "own", "pivot")).select(F.col("set").alias("a"), F.col("pivot.set").alias("b"))
-                .distinct())
+                .where(_may_link(like, "own", "pivot"))
+                .select(F.greatest("set", "pivot.set").alias("a"), F.least("set", "pivot.set").alias("b")).distinct()
+                .join(ranges.alias("x"), F.expr("a = x.set"))
+                .join(ranges.alias("y"), F.expr("b = y.set and " + _suffix_filter(like, "x", "y"))).select("a", "b"))
     to_pivot.write.parquet(f"{folder}/pivot-pairs")
     to_pivot = spark.read.parquet(f"{folder}/pivot-pairs")
-    _verified(docs, described, to_pivot, like, f"{folder}/pivot").write.parquet(f"{folder}/links/step=1")
+    _verified(to_pivot, sets, like).write.parquet(f"{folder}/links/step=1")
     groups = connected_components(spark.read.parquet(f"{folder}/links/step=1"))
     rows = (shared.select("gram", "set", "n", "place").join(groups, F.col("set") == F.col("id"), "left")
             .select("gram", "set", "n", "place", F.coalesce("component", "set").alias("part")))
     mixed = rows.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    rows = rows.join(mixed, "gram", "left_semi")
-    rest = (rows.alias("x").join(rows.alias("y"), F.expr("x.gram = y.gram and x.set > y.set and x.part <> y.part and "
-                                                          + _may_link(like, "x", "y")))
+    rows = rows.join(mixed, "gram", "left_semi").join(ranges.drop("n"), "set")
+    rest = (rows.alias("x").join(rows.alias("y"), F.expr(
+        "x.gram = y.gram and x.set > y.set and x.part <> y.part and "
+        + _may_link(like, "x", "y") + " and " + _suffix_filter(like, "x", "y")))
             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
             .join(to_pivot, ["a", "b"], "left_anti"))
     rest.write.parquet(f"{folder}/other-pairs")
-    rest = spark.read.parquet(f"{folder}/other-pairs")
-    _verified(docs, described, rest, like, f"{folder}/other").write.parquet(f"{folder}/links/step=2")
+    _verified(spark.read.parquet(f"{folder}/other-pairs"), sets, like).write.parquet(f"{folder}/links/step=2")
     groups = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     parts = (described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"))
              .join(groups, F.col("set") == F.col("id"), "left")
