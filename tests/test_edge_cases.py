@@ -183,7 +183,21 @@ def test_duplicate_rows_are_exact_despite_shared_fingerprints(spark):
             (None, None), (None, None), ("12", "x"), ("12.0", "x")]
     df = spark.createDataFrame(rows, "p string, q string")
     expected = [("a", None, 2), ("b", "b", 3), (None, None, 2)]
-    two_pass = duplicate_rows(df, ["p", "q"])
-    direct = duplicate_rows(df, ["p", "q"], max_candidates=0)
-    for got in (two_pass, direct):
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, duplicate_rows(df, ["p", "q"]).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_sums_and_numbers_keep_every_digit(spark):
+    from tripflow.functions.aggregates import exact_mean, exact_sum
+    from tripflow.functions.parsing import epoch_seconds, lenient_number, utc_date
+
+    def total(*texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_number("t").alias("x"))
+        return tuple(df.agg(exact_sum(df["x"]), exact_mean(df["x"])).first())
+
+    assert total("0.004", "0.004", "0.004") == (0.012, 0.004)
+    assert total("12.345", "n/a", None) == (12.345, 12.345)
+    assert total("99999999999999999999", "1e30") == (1e20 + 1e30, (1e20 + 1e30) / 2)
+    assert total("0.00000000004") == (4e-11, 4e-11)
+    assert total("NaN", "Infinity", "1d", "") == (None, None)
+    days = spark.createDataFrame([("1672531199.9999999",), ("1672531200.0",), ("x",)], "t string")
+    assert [str(r[0]) for r in days.select(utc_date(epoch_seconds("t"))).collect()] == ["2022-12-31", "2023-01-01", "None"]

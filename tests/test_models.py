@@ -30,7 +30,8 @@ def test_forecast_covers_the_horizon(e):
     f = models.daily_volume_forecast(e, horizon_days=14).collect()
     assert {r["business"] for r in f} == {"Uber", "Lyft"}
     assert len(f) == 28
-    assert min(r["date"] for r in f) == dt.date(2023, 6, 1)
+    last_delivered = e.agg({"date": "max"}).first()[0]
+    assert min(r["date"] for r in f) == last_delivered + dt.timedelta(days=1)
     assert all(r["lower_trip_count"] <= r["forecast_trip_count"] <= r["upper_trip_count"] for r in f)
 
 
@@ -55,6 +56,12 @@ def test_trip_scores_match_a_brute_force_robust_z(spark):
     measures = ["trip_length", "request_to_pickup", "driver_total_pay", "rideshare_profit"]
     df = spark.createDataFrame(rows, ["Pickup_Borough", "time_of_day", *measures])
     got = {tuple(r[:6]): r for r in anomalies.trip_scores(df).collect()}
+
+    def group_median(row, i):
+        return _lower_median([r[i] for r in rows if r[:2] == row[:2] and r[i] is not None])
+
+    # Groups without spread are measured by the deviations of all trips from their groups' medians.
+    every = {i: _lower_median([abs(r[i] - group_median(r, i)) for r in rows if r[i] is not None]) for i in range(2, 6)}
     for row in rows:
         group = [r for r in rows if r[:2] == row[:2]]
         scores = []
@@ -65,7 +72,7 @@ def test_trip_scores_match_a_brute_force_robust_z(spark):
             if vals and x is not None:
                 med = _lower_median(vals)
                 mad = _lower_median([abs(v - med) for v in vals])
-                expected = abs(x - med) / (1.4826 * mad) if mad > 0 else None
+                expected = abs(x - med) / (1.4826 * (mad or every[i])) if mad or every[i] else None
             if expected is None:
                 assert got[row][f"{m}_score"] is None
             else:

@@ -1,9 +1,9 @@
 """Aggregate expressions with exact, order-independent money arithmetic.
 
-Trip money, lengths and waits carry at most two decimals. Summing them as
-whole hundredths in 64-bit integers gives the exact decimal sum whatever the
-partitioning, and keeps the aggregate inside whole-stage code generation;
-the result is returned as the nearest double.
+Values with up to ten decimals are summed as decimals, which gives the exact sum
+whatever the partitioning. Values that such a decimal cannot hold, because they
+are too large or too fine, are summed as doubles beside it, so no value is cut
+and none can end a job. Sums are returned as the nearest double.
 """
 
 from __future__ import annotations
@@ -11,42 +11,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values are summed as whole units of 10**-DECIMALS.
-DECIMALS = 2
-_SCALE = 10**DECIMALS
 
+def _split(value: Column) -> tuple[Column, Column]:
+    """The value as an exact decimal or else, in the second column, as a double."""
+    double = value.cast("double")
+    exact = double.try_cast("decimal(26,10)")
+    fits = F.coalesce(exact.cast("double") == double, F.lit(False))
+    return F.when(fits, exact), F.when(~fits, double)
 
-def _hundredths(value: Column) -> Column:
-    return F.round(value * F.lit(_SCALE)).cast("long")
 
+def _total(exact: Column, rest: Column) -> Column:
+    whole = exact.cast("double")
+    return F.coalesce(whole + rest, whole, rest)
 
-def hundredths_sum(value: Column) -> Column:
-    """Sum of the non-null values in whole hundredths (a long); null when every value is null.
 
-    Partial sums of this kind add up exactly, so they can be stored in a
-    rollup and summed again at a coarser grain.
-    """
-    return F.sum(_hundredths(value))
+def partial_sums(value: Column, name: str) -> list[Column]:
+    """Aggregates ``<name>_exact`` and ``<name>_rest``, which can be stored and summed again at a coarser grain."""
+    exact, rest = _split(value)
+    return [F.sum(exact).alias(f"{name}_exact"), F.sum(rest).alias(f"{name}_rest")]
 
 
-def from_hundredths(total: Column) -> Column:
-    """A sum in whole hundredths as the nearest double."""
-    return total.cast("double") / F.lit(float(_SCALE))
+def sum_of_partials(name: str) -> Column:
+    """The sum of all values behind stored :func:`partial_sums`; null when every value was null."""
+    return _total(F.sum(f"{name}_exact"), F.sum(f"{name}_rest"))
 
 
-def mean_from_hundredths(total: Column, count: Column) -> Column:
-    """The mean of values whose sum in hundredths is ``total`` over ``count`` values; null for none."""
-    return F.try_divide(total.cast("double"), count * F.lit(float(_SCALE)))
+def stored_sum(name: str) -> Column:
+    """The sum that one row of :func:`partial_sums` holds."""
+    return _total(F.col(f"{name}_exact"), F.col(f"{name}_rest"))
 
 
 def exact_sum(value: Column) -> Column:
-    """Exact sum of the non-null values as a double; null when every value is null."""
-    return from_hundredths(hundredths_sum(value))
+    """Sum of the non-null values as a double; null when every value is null."""
+    exact, rest = _split(value)
+    return _total(F.sum(exact), F.sum(rest))
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of the non-null values from the exact sum; null when there is none."""
-    return mean_from_hundredths(hundredths_sum(value), F.count(value))
+    """Mean of the non-null values from their sum; null when there is none."""
+    return F.try_divide(exact_sum(value), F.count(value))
 
 
 def float32_sum(value: Column) -> Column:

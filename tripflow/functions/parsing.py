@@ -16,6 +16,8 @@ MAX_EPOCH_SECONDS = 253402300799
 
 SECONDS_PER_DAY = 86400
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,12 +25,16 @@ def _col(c: Column | str) -> Column:
 
 def lenient_number(text: Column | str) -> Column:
     """Decimal text as a double; text that is not a decimal number gives null."""
-    return F.trim(_col(text)).try_cast("decimal(38,10)").try_cast("double")
+    plain = F.trim(_col(text))
+    value = F.when(plain.rlike(DECIMAL_TEXT), plain.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def epoch_seconds(text: Column | str) -> Column:
     """Unix seconds from decimal text, the fraction dropped; null when not a number or out of range."""
-    secs = F.trim(_col(text)).try_cast("decimal(38,6)").try_cast("long")
+    plain = F.trim(_col(text))
+    whole = F.regexp_extract(plain, r"^([+-]?[0-9]+)(\.[0-9]*)?\z", 1)
+    secs = F.when(whole != "", whole.try_cast("decimal(38,0)")).otherwise(plain.try_cast("decimal(38,10)")).try_cast("long")
     return F.when(secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), secs)
 
 

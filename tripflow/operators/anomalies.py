@@ -19,7 +19,16 @@ from tripflow.schema import PERIODS
 
 
 def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
+    """A table of statistics, computed once and broadcast if it is small."""
+    stored = df.checkpoint()
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def _join_groups(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the statistics of each row's group; null keys are groups like any other."""
+    renamed = stats.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
+    return rows.join(renamed, same, how).drop(*[f"_{k}" for k in keys])
 
 
 def calendar(spark, first: dt.date, last: dt.date, name: str = "date") -> DataFrame:
@@ -72,10 +81,11 @@ def wait_outliers(e: DataFrame, k: float = 3.0, periods: Sequence[str] = PERIODS
         F.avg("request_to_pickup").alias("mean_wait"),
         F.stddev_pop("request_to_pickup").alias("sd_wait"),
     ).withColumn("threshold", F.col("mean_wait") + F.lit(k) * F.col("sd_wait"))
-    above = rows.join(_small(stats.select(*keys, "threshold")), keys, "inner")
+    stats = _small(stats)
+    above = _join_groups(rows, stats.select(*keys, "threshold"), keys, "inner")
     outliers = above.where(F.col("request_to_pickup") > F.col("threshold")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("outlier_count"))
-    out = stats.join(outliers, keys, "left")
+    out = _join_groups(stats, outliers, keys, "left")
     return out.select(*keys, "trip_count", "mean_wait", "sd_wait", "threshold",
                       F.coalesce("outlier_count", F.lit(0).cast("long")).alias("outlier_count"))
 
@@ -90,19 +100,24 @@ def trip_scores(e: DataFrame, keys: Sequence[str] = ("Pickup_Borough", "time_of_
     For each measure the group's median and median absolute deviation (both
     approximate, from mergeable quantile sketches) give
     ``|x - median| / (1.4826 * MAD)``; ``anomaly_score`` is the largest of them
-    (null when no measure can be scored). Groups are borough and period.
+    (null when no measure can be scored). Groups are borough and period, null
+    values included. Where a group's values do not spread, the median deviation
+    over all trips stands in.
     """
     keys = list(keys)
-    med = e.groupBy(*keys).agg(*[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}__med") for m in measures])
-    with_med = e.join(_small(med), keys, "left")
-    mad = with_med.groupBy(*keys).agg(*[
+    med = _small(e.groupBy(*keys).agg(*[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}__med") for m in measures]))
+    with_med = _join_groups(e, med, keys, "left")
+    # The deviations of each group and, in the same pass, those of all trips.
+    found = with_med.groupingSets([[F.col(k) for k in keys], []], *keys).agg(F.grouping_id().alias("_set"), *[
         F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}__med")), 0.5, accuracy).alias(f"{m}__mad")
-        for m in measures])
-    scored = with_med.join(_small(mad), keys, "left")
+        for m in measures]).checkpoint()
+    whole = found.where("_set > 0").first()
+    scored = _join_groups(with_med, _small(found.where("_set = 0").drop("_set")), keys, "left")
     zs: list[Column] = []
     for m in measures:
-        scale = F.col(f"{m}__mad") * F.lit(1.4826)
-        zs.append(F.when(scale > 0, F.abs(F.col(m) - F.col(f"{m}__med")) / scale).alias(f"{m}_score"))
+        own, every = F.col(f"{m}__mad"), F.lit(whole[f"{m}__mad"] if whole else None).cast("double")
+        scale = F.when(own > 0, own).when(every > 0, every) * F.lit(1.4826)
+        zs.append((F.abs(F.col(m) - F.col(f"{m}__med")) / scale).alias(f"{m}_score"))
     out = scored.select(*e.columns, *zs)
     names = [f"{m}_score" for m in measures]
     return out.withColumn("anomaly_score", F.greatest(*[F.col(n) for n in names]))

@@ -48,7 +48,7 @@ def heavy_routes(e: DataFrame, share: float = 0.01) -> DataFrame:
     grouped count (combined inside each task before the shuffle) is as cheap
     as a sketch and has no error; only pairs at or above the threshold are kept.
     """
-    counts = e.groupBy("pickup_location", "dropoff_location").agg(F.count(F.lit(1)).alias("est_trip_count"))
+    counts = e.groupBy("pickup_location", "dropoff_location").agg(F.count(F.lit(1)).alias("est_trip_count")).checkpoint()
     total = counts.agg(F.sum("est_trip_count")).first()[0] or 0
     return (counts.where(F.col("est_trip_count") >= F.lit(share) * F.lit(total))
             .select("pickup_location", "dropoff_location", "est_trip_count"))
@@ -60,4 +60,4 @@ def sampled_monthly_counts(e: DataFrame, fraction: float = 0.01, seed: int = 7,
     m = F.month("date")
     kept = e.where(m.isin(list(months))).sample(withReplacement=False, fraction=fraction, seed=seed)
     return (kept.groupBy("business", m.alias("Month"))
-            .agg((F.count(F.lit(1)) * F.lit(round(1 / fraction))).cast("long").alias("est_trip_count")))
+            .agg(F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("est_trip_count")))

@@ -1,6 +1,6 @@
 """Attach the zone lookup to both ends of every trip.
 
-The lookup is a small dimension. It is broadcast only after a bounded check
+The lookup is a small dimension. It is broadcast only after a check
 of its row count, so every trip-level row stays in its scan partition and no
 trip is shuffled for the joins; above the bound the joins fall back to
 shuffled joins, where adaptive execution splits hot zones.
@@ -18,8 +18,8 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; ``df`` should be a stored table, as it is read for the count."""
+    return df.count() <= max_rows
 
 
 def prefixed_zones(zones: DataFrame, prefix: str) -> DataFrame:
@@ -45,7 +45,7 @@ def attach_zone(trips: DataFrame, zones: DataFrame, key: str, prefix: str, broad
 def enrich_trips(trips: DataFrame, zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Typed trips with the Pickup_* and Dropoff_* attributes of their two zones.
 
-    ``broadcast=None`` decides by a bounded count of the lookup rows.
+    ``broadcast=None`` decides by a count of the lookup rows.
     """
     if broadcast is None:
         broadcast = fits_broadcast(zones)

@@ -123,7 +123,10 @@ def canonical_business(business) -> F.Column:
 
 def daily_volume_forecast(e: DataFrame, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2023, 5, 31),
                           horizon_days: int = 28) -> DataFrame:
-    """Daily trips per business for ``horizon_days`` after ``last``: linear trend plus day-of-week effect.
+    """Daily trips per business for the ``horizon_days`` after the data ends: linear trend plus day-of-week effect.
+
+    The trend is fitted to the days from ``first`` to ``last``. Trips after ``last``, such as the first
+    records of a month not delivered yet, only move the start of the forecast.
 
     Returns business, date, forecast_trip_count and a 95% band from the
     residual spread of the fitted span (lower_trip_count, upper_trip_count).
@@ -131,8 +134,10 @@ def daily_volume_forecast(e: DataFrame, first: dt.date = dt.date(2023, 1, 1), la
     if horizon_days < 1 or last < first:
         raise ValueError("need horizon_days >= 1 and first <= last")
     b = canonical_business(F.col("business"))
-    rows = e.where(F.col("date").between(F.lit(first), F.lit(last)) & b.isNotNull())
-    counts = rows.groupBy(b.alias("business"), "date").agg(F.count(F.lit(1)).alias("n"))
+    delivered = (e.where((F.col("date") >= F.lit(first)) & b.isNotNull())
+                 .groupBy(b.alias("business"), "date").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    end = max(last, delivered.agg(F.max("date")).first()[0] or last)
+    counts = delivered.where(F.col("date") <= F.lit(last))
     businesses = counts.select("business").distinct()
     # Every business gets every date of the span (days without trips count 0),
     # generated per business row: the span bounds it, not the trips.
@@ -148,7 +153,7 @@ def daily_volume_forecast(e: DataFrame, first: dt.date = dt.date(2023, 1, 1), la
     season = fitted.groupBy("business", "dow").agg(F.avg("resid").alias("dow_effect"))
     spread = (fitted.join(season, ["business", "dow"])
               .groupBy("business").agg(F.stddev_pop(F.col("resid") - F.col("dow_effect")).alias("sd")))
-    future = F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon_days)))
+    future = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon_days)))
     ahead = (businesses.select("business", F.explode(future).alias("date"))
              .withColumn("t", F.datediff(F.col("date"), F.lit(first)).cast("double"))
              .withColumn("dow", F.dayofweek("date")))

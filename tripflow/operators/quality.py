@@ -55,34 +55,9 @@ def field_quality(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return wide.select("row_count", cells).select("c.column_name", "row_count", "c.null_count", "c.invalid_count")
 
 
-# Most candidate fingerprints (8-byte hashes) broadcast to every task by the duplicate check.
-FINGERPRINT_BROADCAST_LIMIT = 1_000_000
-
-
-def _copies(rows: DataFrame, columns) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-
-
-def duplicate_rows(raw: DataFrame, columns=TRIP_COLUMNS,
-                   max_candidates: int = FINGERPRINT_BROADCAST_LIMIT) -> DataFrame:
-    """Distinct raw rows that occur more than once, with their number of copies (nulls compare equal).
-
-    Exact, in two passes that shuffle little: a 64-bit fingerprint of every
-    row is counted first (combined inside each task, so only a hash and a
-    count per distinct row cross the network), then only the rows whose
-    fingerprint repeats, kept by a broadcast semi-join, are grouped on their
-    full text. Equal rows share a fingerprint; a collision only adds a
-    candidate that the exact grouping drops. When more than
-    ``max_candidates`` fingerprints repeat, the rows are grouped directly.
-    """
-    columns = list(columns)
-    fingerprint = F.xxhash64(*[F.col(c) for c in columns]).alias("_fp")
-    repeated = (raw.select(fingerprint).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_fp").checkpoint())
-    if not fits_broadcast(repeated, max_candidates):
-        return _copies(raw, columns)
-    candidates = raw.select(*columns, fingerprint).join(F.broadcast(repeated), "_fp", "left_semi")
-    return _copies(candidates.drop("_fp"), columns)
+def duplicate_rows(raw: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
+    """Distinct raw rows that occur more than once, with their number of copies (nulls compare equal)."""
+    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def unmatched_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:

@@ -49,8 +49,15 @@ def preview_enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly reports
 
 
+def _saved(spark: SparkSession, report: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Write a report as one headed CSV file in a new folder and read it back with its types."""
+    path = new_work_dir(spark, name)
+    write_report(report, path, order)
+    return read_report(spark, path, report.schema)
+
+
 def monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_trip_counts(enriched(spark, data_dir))
+    return _saved(spark, reports.monthly_trip_counts(enriched(spark, data_dir)), "monthly_trip_counts", ["Month", "business"])
 
 
 MONTHLY_TRIP_COUNTS_SCHEMA = StructType([
@@ -68,7 +75,7 @@ def monthly_trip_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_platform_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_platform_profit(enriched(spark, data_dir))
+    return _saved(spark, reports.monthly_platform_profit(enriched(spark, data_dir)), "monthly_platform_profit", ["business_month"])
 
 
 def monthly_platform_profit_float32(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,7 @@ def monthly_platform_profit_float32(spark: SparkSession, data_dir: str) -> DataF
 
 
 def monthly_driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_driver_earnings(enriched(spark, data_dir))
+    return _saved(spark, reports.monthly_driver_earnings(enriched(spark, data_dir)), "monthly_driver_earnings", ["business_month"])
 
 
 def log_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +207,7 @@ def wait_by_borough_and_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_avg_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_avg_wait(enriched(spark, data_dir))
+    return _saved(spark, reports.daily_avg_wait(enriched(spark, data_dir)), "daily_avg_wait", ["day"])
 
 
 def daily_avg_wait_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,12 +299,18 @@ def zone_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- delivered CSV files
 
 
-def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed trip rows of every accepted line of the delivered files."""
+def ingest_trip_files(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the delivered files into ``target_dir`` and return its trips table.
+
+    The folder gets the typed trips, the quarantine and the load log. Files that it holds already are
+    skipped, so a rerun adds nothing. Without a folder a new one is used.
+    """
     from tripflow.sources.tables import load_trip_files
-    from tripflow.sources.trip_files import accepted_trips, classify_lines
+    from tripflow.sources.trip_files import ingest, read_ingested_trips
 
-    return accepted_trips(classify_lines(load_trip_files(spark, data_dir)))
+    root = target_dir or new_work_dir(spark, "ingest_trip_files")
+    ingest(load_trip_files(spark, data_dir), f"{root}/trips", f"{root}/quarantine", f"{root}/load_log")
+    return read_ingested_trips(spark, f"{root}/trips", f"{root}/load_log")
 
 
 def trip_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,9 @@ from tripflow.functions.aggregates import (
     exact_mean,
     exact_sum,
     float32_sum,
-    from_hundredths,
-    hundredths_sum,
     log10_positive,
-    mean_from_hundredths,
+    partial_sums,
+    sum_of_partials,
 )
 from tripflow.functions.labels import business_month, route_label
 from tripflow.operators.ranking import per_label, top_k, top_k_per_group
@@ -40,16 +39,16 @@ def enriched_trip_count(e: DataFrame) -> DataFrame:
 def daily_business_rollup(e: DataFrame) -> DataFrame:
     """Per business and date: trips, exact pay and profit sums and the wait sum and count.
 
-    Money and wait sums are whole hundredths (longs), so they add up exactly
-    at any coarser grain. Its size is bounded by businesses x dates, not by
+    Money and wait sums are stored in parts that add up exactly at any
+    coarser grain. Its size is bounded by businesses x dates, not by
     the trips; every saved report (monthly counts, money and wait by day) is
     an aggregate of it. Null businesses and dates are groups like any other.
     """
     return e.groupBy("business", "date").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        hundredths_sum(F.col("driver_total_pay")).alias("driver_total_pay_hundredths"),
-        hundredths_sum(F.col("rideshare_profit")).alias("rideshare_profit_hundredths"),
-        hundredths_sum(F.col("request_to_pickup")).alias("request_to_pickup_hundredths"),
+        *partial_sums(F.col("driver_total_pay"), "driver_total_pay"),
+        *partial_sums(F.col("rideshare_profit"), "rideshare_profit"),
+        *partial_sums(F.col("request_to_pickup"), "request_to_pickup"),
         F.count("request_to_pickup").alias("request_to_pickup_count"),
     )
 
@@ -91,7 +90,7 @@ def weekly_trip_volume(e: DataFrame) -> DataFrame:
 
 def _by_business_month(r: DataFrame, measure: str, name: str) -> DataFrame:
     key = business_month(F.col("business"), F.month("date")).alias("business_month")
-    return r.groupBy(key).agg(from_hundredths(F.sum(f"{measure}_hundredths")).alias(name))
+    return r.groupBy(key).agg(sum_of_partials(measure).alias(name))
 
 
 def _float32_by_business_month(e: DataFrame, measure: str, name: str) -> DataFrame:
@@ -339,7 +338,7 @@ def daily_avg_wait(e: DataFrame, month: int = 1) -> DataFrame:
 
 
 def _mean_wait() -> F.Column:
-    return mean_from_hundredths(F.sum("request_to_pickup_hundredths"), F.sum("request_to_pickup_count"))
+    return F.try_divide(sum_of_partials("request_to_pickup"), F.sum("request_to_pickup_count"))
 
 
 def daily_avg_wait_from_rollup(r: DataFrame, month: int = 1) -> DataFrame:
