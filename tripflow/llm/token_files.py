@@ -65,11 +65,15 @@ def token_ids(text: Column, path: str, end_id: int) -> Column:
     return text_udf(encode, pa.binary(), "binary")(text)
 
 
+def stored_ids(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), dtype="<u4")
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for value in batch["ids"]:
-            found = np.bincount(np.frombuffer(value.as_buffer(), dtype="<u4"))
+        for group in np.array_split(np.arange(len(batch)), len(batch) // 1000 + 1):
+            found = np.bincount(np.concatenate([np.zeros(0, "<u4"), *[stored_ids(batch["ids"][int(i)]) for i in group]]).astype(np.int64))
             if len(found) > len(total):
                 total = np.pad(total, (0, len(found) - len(total)))
             total[: len(found)] += found
@@ -113,7 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
         book = Codebook(lengths)
         out = []
         for value in values:
-            symbols = np.frombuffer(value.as_buffer(), dtype="<u4")
+            symbols = stored_ids(value)
             bits, offsets = book.encode(symbols)
             out.append({"n": len(symbols), "offsets": offsets, "bits": bits})
         return pa.array(out, type=record)
