@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*(%|[A-Za-z]{1,3})?")
 PLAIN, NUMERIC, CAPITAL, UNIT, STOP = 0, 1, 2, 4, 8
 SLOTS = np.array([xxhash.xxh3_64_intdigest(s) for s in ("<number>", "<name>", "<unit>")], dtype=np.uint64)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-KNOWN_WORDS = 400_000
+# Words kept per task; the table starts afresh beyond that.
+KNOWN_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,8 @@ class Template:
 
 def word_code(word: str) -> int:
     """A hash of the bare lowered word, with what the word may stand for in its low four bits."""
+    if word.isalpha() and word.islower():
+        return xxhash.xxh3_64_intdigest(word) & ~15 | (UNIT if word in UNITS else PLAIN)
     bare = word.strip(".,;:!?\"'()[]{}<>*#&")
     kind = PLAIN
     if NUMBER.fullmatch(bare):
@@ -57,41 +61,47 @@ def word_code(word: str) -> int:
     return xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "replace")) & ~15 | kind
 
 
-class TemplateReader:
-    """Turns texts into window hashes and slot values; repeated words are looked up."""
-
-    def __init__(self, shape: Template) -> None:
-        self.shape = shape
-        self.known: dict[str, int] = {}
-
-    def codes(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        for word in set().union(*split).difference(self.known):
-            self.known[word] = word_code(word)
-        out = [np.fromiter(map(self.known.__getitem__, words), dtype=np.uint64, count=len(words)) for words in split]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        return out
-
-    def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places and hashes of the windows with enough plain words, and which words are slots."""
-        size = self.shape.words
-        if len(codes) < size:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-        kind = (codes & np.uint64(15)).astype(np.int64)
-        before = np.concatenate([[STOP], kind[:-1]])
-        number = kind & NUMERIC > 0
-        name = (kind & CAPITAL > 0) & (before & STOP == 0)
-        unit = (kind & UNIT > 0) & (before & NUMERIC > 0)
-        slot = number | name | unit
-        words = np.where(slot, SLOTS[np.where(number, 0, np.where(name, 1, 2))], codes & ~np.uint64(15))
-        hashes = np.zeros(len(codes) - size + 1, dtype=np.uint64)
-        for k in range(size):
-            hashes = (hashes ^ hashes >> np.uint64(31)) * MULTIPLIER + words[k : len(codes) - size + 1 + k]
-        hashes ^= hashes >> np.uint64(32)
-        filled = np.concatenate([[0], np.cumsum(slot)])
-        places = np.flatnonzero(filled[size:] - filled[:-size] <= size - self.shape.literal)
-        return places, hashes[places], slot
+class WordCodes(dict):
+    """Codes of the words met so far; a new word is coded when it is looked up."""
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = word_code(word)
+        return code
+
+
+def text_windows(texts: list[str], known: WordCodes, shape: Template) -> tuple[np.ndarray, ...]:
+    """Text number, place and hash of each window with enough plain words, the start of its values, and the values.
+
+    All texts are handled as one run of words; windows that reach over the end of a text are left out.
+    """
+    split = [t.split() for t in texts]
+    counts = np.array([len(words) for words in split], dtype=np.int64)
+    codes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), dtype=np.uint64, count=int(counts.sum()))
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    size, ends = shape.words, np.cumsum(counts)
+    if len(codes) < size:
+        none = np.zeros(0, np.int64)
+        return none, none, none.astype(np.uint64), none, none.astype(np.uint64)
+    kind = (codes & np.uint64(15)).astype(np.uint8)
+    before = np.concatenate([[STOP], kind[:-1]])
+    before[(ends - counts)[counts > 0]] = STOP
+    number = kind & NUMERIC > 0
+    name = (kind & CAPITAL > 0) & (before & STOP == 0)
+    unit = (kind & UNIT > 0) & (before & NUMERIC > 0)
+    slot = number | name | unit
+    words = np.where(slot, SLOTS[np.where(number, 0, np.where(name, 1, 2))], codes & ~np.uint64(15))
+    hashes = np.zeros(len(codes) - size + 1, dtype=np.uint64)
+    for k in range(size):
+        hashes ^= hashes >> np.uint64(31)
+        hashes *= MULTIPLIER
+        hashes += words[k : len(codes) - size + 1 + k]
+    hashes ^= hashes >> np.uint64(32)
+    filled = np.concatenate([[0], np.cumsum(slot)])
+    inside = np.arange(len(hashes)) + size <= np.repeat(ends, counts)[: len(hashes)]
+    at = np.flatnonzero(inside & (filled[size:] - filled[:-size] <= size - shape.literal))
+    text = np.repeat(np.arange(len(texts)), counts)[at]
+    return text, at - (ends - counts)[text], hashes[at], at, np.where(slot, codes | np.uint64(15), np.uint64(0))
 
 
 def template_windows(rows: DataFrame, key: str, shape: Template, bitmap: np.ndarray | None = None) -> DataFrame:
@@ -101,28 +111,21 @@ def template_windows(rows: DataFrame, key: str, shape: Template, bitmap: np.ndar
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TemplateReader(shape)
+        known = WordCodes()
         for batch in batches:
-            at = 0
+            first = 0
             for texts in text_slices(batch["text"]):
-                found: list[tuple] = []
-                for row, codes in enumerate(reader.codes(texts), at):
-                    places, hashes, slot = reader.windows(codes)
-                    if bitmap is not None:
-                        keep = in_bitmap(bitmap, hashes)
-                        places, hashes = places[keep], hashes[keep]
-                    if len(places):
-                        values = np.where(slot, codes | np.uint64(15), np.uint64(0))
-                        inside = values[places[:, None] + np.arange(shape.words)]
-                        found.append((np.full(len(places), row), hashes, places, inside))
-                at += len(texts)
-                if found:
-                    row, hashes, places, slots = map(np.concatenate, zip(*found, strict=True))
-                    flat = pa.array(as_long(slots.reshape(-1)))
+                text, places, hashes, at, values = text_windows(texts, known, shape)
+                if bitmap is not None:
+                    keep = in_bitmap(bitmap, hashes)
+                    text, places, hashes, at = text[keep], places[keep], hashes[keep], at[keep]
+                if len(at):
+                    flat = pa.array(as_long(values[at[:, None] + np.arange(shape.words)].reshape(-1)))
                     lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, shape.words, dtype=np.int32), flat)
                     yield pa.RecordBatch.from_arrays(
-                        [batch[key].take(pa.array(row)), pa.array(as_long(hashes)), pa.array(places), lists],
+                        [batch[key].take(pa.array(first + text)), pa.array(as_long(hashes)), pa.array(places), lists],
                         [key, "hash", "place", "slots"])
+                first += len(texts)
 
     return rows.select(key, "text").mapInArrow(run, f"{key} long, hash long, place long, slots array<bigint>")
 
