@@ -26,10 +26,11 @@ def odd_texts(n):
 def test_word_bpe_equals_the_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     ours, library = WordTokenizer(path), Tokenizer.from_file(path)
-    for text in odd_texts(3000):
+    texts = odd_texts(3000)
+    for text, coded in zip(texts, ours.encode_and_decode(texts), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
         assert ours.encode(text) == ids, text
-        assert ours.encode_and_decode(text) == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        assert coded == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
 
 
 def test_piece_counts_equal_the_library(tokenizer_dir):

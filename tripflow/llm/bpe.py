@@ -3,7 +3,9 @@
 The leaves of the tree hold, for every pair of neighbouring symbols, the pair's
 merge rank and its place; each inner node holds the smaller child. The root is
 therefore the leftmost pair of the lowest rank. A merge changes three leaves,
-each in logarithmic time, so a piece of n symbols takes O(n log n).
+each in logarithmic time, so a piece of n symbols takes O(n log n). Short pieces
+have their trees side by side in one array and are merged together, one merge of
+each piece at a time; a long piece has a tree of its own.
 
 The tokenizer file is the JSON format of the ``tokenizers`` library: a BPE model
 with an end-of-word suffix, NFC, white-space and lower-case normalising, and a
@@ -16,6 +18,7 @@ import json
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -26,6 +29,9 @@ PLACE_BITS = 32
 NO_PAIR = 1 << 62
 # Words and pieces kept per Python process; the tables start afresh beyond that.
 CACHE_SIZE = 400_000
+# Pieces up to this many bytes are merged together, in arrays of about so many symbols.
+SHORT = 64
+SYMBOLS = 1 << 17
 
 
 def byte_alphabet() -> list[str]:
@@ -89,6 +95,63 @@ def merge_pairs(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int
     return [s for s in symbols if s >= 0]
 
 
+class MergeTable:
+    """The merges as sorted arrays, for many pairs at once."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]) -> None:
+        pairs, found = (np.array(list(x), dtype=np.int64).reshape(-1, 2) for x in (merges, merges.values()))
+        keys = pairs[:, 0] << PLACE_BITS | pairs[:, 1]
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], NO_PAIR)
+        self.ranks = np.append(found[order, 0], 0)
+        self.merged = np.zeros(int(self.ranks.max()) + 1, dtype=np.int64)
+        self.merged[found[:, 0]] = found[:, 1]
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank before place for each pair; a symbol of -1 has no pair."""
+        key = left << PLACE_BITS | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.ranks[at] << PLACE_BITS | places, NO_PAIR)
+
+    def merge(self, symbols: np.ndarray) -> None:
+        """Merge each row's pairs in place, as ``merge_pairs`` does for one piece.
+
+        Rows are filled up with -1 to a power of two and one more column; merged symbols become -1.
+        """
+        rows, width = len(symbols), symbols.shape[1] - 1
+        tree = np.full((rows, 2 * width), NO_PAIR)
+        tree[:, width:-1] = self.leaves(symbols[:, : width - 1], symbols[:, 1:width], np.arange(width - 1))
+        level = width
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        after = np.tile(np.arange(1, width + 2), (rows, 1))
+        before = np.tile(np.arange(-1, width), (rows, 1))
+        nodes, row = tree.reshape(-1), np.arange(rows)
+        while True:
+            low = tree[row, 1]
+            row, low = row[low < NO_PAIR], low[low < NO_PAIR]
+            if not len(row):
+                return
+            left = low & (1 << PLACE_BITS) - 1
+            right, leader = after[row, left], before[row, left]
+            follower = after[row, right]
+            symbols[row, left] = new = self.merged[low >> PLACE_BITS]
+            symbols[row, right] = -1
+            after[row, left] = follower
+            before[row, follower] = left
+            # Without a symbol before it, the place is -1: the last column, and the last leaf, which are always free.
+            first = np.tile(row * (2 * width), 3)
+            changed = np.concatenate([right, left, leader & width - 1]) + width
+            nodes[first + changed] = np.concatenate([
+                np.full(len(row), NO_PAIR), self.leaves(new, symbols[row, follower], left),
+                self.leaves(symbols[row, leader], new, leader)])
+            while changed[0] > 1:
+                changed >>= 1
+                child = first + 2 * changed
+                nodes[first + changed] = np.minimum(nodes[child], nodes[child + 1])
+
+
 class WordTokenizer:
     """Encodes and decodes as the tokenizer file says, without adding special tokens.
 
@@ -108,51 +171,85 @@ class WordTokenizer:
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.alphabet = byte_alphabet()
+        letters = byte_alphabet()
+        # The symbol of each byte within a piece, and at its end.
+        self.inner = np.array([self.vocab[c] for c in letters], dtype=np.int64)
+        self.final = np.array([self.vocab[c + self.suffix] for c in letters], dtype=np.int64)
+        self.table = MergeTable(self.merges)
         self.known_pieces: dict[str, list[int]] = {}
-        self.known_words: dict[str, tuple[int, str, str]] = {}
-
-    def encode_piece(self, piece: str) -> list[int]:
-        ids = self.known_pieces.get(piece)
-        if ids is None:
-            letters = [self.alphabet[b] for b in piece.encode("utf-8", "replace")]
-            letters[-1] += self.suffix
-            ids = merge_pairs([self.vocab[c] for c in letters], self.merges)
-            if len(self.known_pieces) >= CACHE_SIZE:
-                self.known_pieces.clear()
-            self.known_pieces[piece] = ids
-        return ids
-
-    def encode_word(self, word: str) -> list[int]:
-        ids: list[int] = []
+        self.known_words: dict[str, str] = {}
+        self.known_decoded: dict[str, str] = {}
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece; no piece is empty."""
+        data = [p.encode("utf-8", "replace") for p in pieces]
+        sizes = np.fromiter(map(len, data), dtype=np.int64, count=len(data))
+        out: list[list[int]] = [[]] * len(data)
+        for i in np.flatnonzero(sizes > SHORT).tolist():
+            codes = np.frombuffer(data[i], dtype=np.uint8)
+            out[i] = merge_pairs([*self.inner[codes[:-1]].tolist(), int(self.final[codes[-1]])], self.merges)
+        width = 1
+        while width <= SHORT:
+            some = np.flatnonzero((sizes <= width) & (sizes > width // 2))
+            for part in np.array_split(some, len(some) * width // SYMBOLS + 1):
+                codes = np.frombuffer(b"".join([data[i] for i in part.tolist()]), dtype=np.uint8)
+                ends = np.cumsum(sizes[part]) - 1
+                flat = self.inner[codes]
+                flat[ends] = self.final[codes[ends]]
+                symbols = np.full((len(part), width + 1), -1)
+                symbols[np.arange(width + 1) < sizes[part][:, None]] = flat
+                self.table.merge(symbols)
+                left = symbols >= 0
+                ids, stops = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+                for i, start, stop in zip(part.tolist(), [0, *stops], stops, strict=False):
+                    out[i] = ids[start:stop]
+            width *= 2
+        return out
+
+    def cut_word(self, word: str) -> list[str | int]:
+        """The pieces of a word, and the ids of special tokens in it."""
+        out: list[str | int] = []
         for part in self.specials.split(word) if "<|" in word else [word]:
             if part in self.special:
-                ids.append(self.special[part])
+                out.append(self.special[part])
             elif part:
                 # Each character is lowered by itself, so a final capital sigma has no special form.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in self.pieces.findall(plain):
-                    ids += self.encode_piece(piece)
-        return ids
+                out += self.pieces.findall(plain)
+        return out
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word; pieces met before are looked up."""
+        cut, known = [self.cut_word(w) for w in words], self.known_pieces
+        if len(known) >= CACHE_SIZE:
+            known.clear()
+        new = list({p for parts in cut for p in parts if isinstance(p, str)}.difference(known))
+        known.update(zip(new, self.encode_pieces(new), strict=True))
+        return [[i for p in parts for i in (known[p] if isinstance(p, str) else (p,))] for parts in cut]
 
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by blanks, as for a tokenizer file without a decoder."""
-        return " ".join(self.tokens[i] for i in ids)
+        return " ".join([self.tokens[i] for i in ids])
 
     def encode(self, text: str) -> list[int]:
-        return [i for word in text.split(" ") for i in self.encode_word(word)]
-
-    def encode_and_decode(self, text: str) -> tuple[int, str, str]:
-        """The number of ids, the ids as text, and the decoded text; both texts are joined by blanks."""
-        words = text.split(" ")
-        known = self.known_words
-        for word in set(words).difference(known):
-            ids = self.encode_word(word)
-            known[word] = len(ids), " ".join(map(str, ids)), self.decode(ids)
-        found = [entry for word in words if (entry := known[word])[0]]
+        return [i for ids in self.encode_words(text.split(" ")) for i in ids]
+
+    def encode_and_decode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text the number of ids, the ids as text, and the decoded text; both texts are joined by blanks."""
+        known, decoded = self.known_words, self.known_decoded
         if len(known) >= CACHE_SIZE:
             known.clear()
-        return sum([x[0] for x in found]), " ".join([x[1] for x in found]), " ".join([x[2] for x in found])
+            decoded.clear()
+        new = list({word for text in texts for word in text.split(" ")}.difference(known))
+        coded = self.encode_words(new)
+        known.update(zip(new, [" ".join(map(str, ids)) for ids in coded], strict=True))
+        decoded.update(zip(new, map(self.decode, coded), strict=True))
+        out = []
+        for text in texts:
+            words = text.split(" ")
+            ids = " ".join(filter(None, map(known.__getitem__, words)))
+            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join(filter(None, map(decoded.__getitem__, words)))))
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +268,6 @@ def encode_decode(text: Column, path: str) -> Column:
     """
 
     def run(texts: list[str]) -> list:
-        one = tokenizer(path)
-        return [dict(zip(("n_tokens", "ids", "decoded"), one.encode_and_decode(t), strict=True)) for t in texts]
+        return [dict(zip(("n_tokens", "ids", "decoded"), coded, strict=True)) for coded in tokenizer(path).encode_and_decode(texts)]
 
     return text_udf(run, RESULT, "struct<n_tokens:bigint,ids:string,decoded:string>")(text)
