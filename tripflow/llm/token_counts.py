@@ -47,12 +47,22 @@ class PieceCounter:
                 raise ValueError(f"{piece!r} reaches over the start of a word")
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.letters = frozenset(piece for piece, _ in vocabulary if len(piece) == 1)
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
 
     def count_word(self, word: str) -> int:
         """Pieces of a word that holds the blanks before it as U+2581."""
         n = len(word)
+        if self.letters.issuperset(word):
+            # The automaton lists the pieces of each end from the longest on, so ties stay with the earliest start.
+            best, count = [0.0] + [-math.inf] * n, [0] * (n + 1)
+            for end, (length, score) in self.automaton.iter(word):
+                start = end + 1 - length
+                total = best[start] + score
+                if total > best[end + 1]:
+                    best[end + 1], count[end + 1] = total, count[start] + 1
+            return count[n]
         ends: list[list[tuple[int, float]]] = [[] for _ in range(n)]
         for end, piece in self.automaton.iter(word):
             ends[end].append(piece)
