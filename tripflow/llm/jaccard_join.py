@@ -159,21 +159,21 @@ def _may_link(like: Similarity, a: str, b: str) -> str:
             f"least({a}.n - {a}.place, {b}.n - {b}.place) * {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
 
 
-def _candidate_sets(docs: DataFrame, described: DataFrame, shared: DataFrame, like: Similarity, folder: str) -> DataFrame:
-    """The n-grams of each set that shares a prefix n-gram, and how many lie in each hash range.
+def _chosen_sets(docs: DataFrame, described: DataFrame, chosen: DataFrame, like: Similarity, column: str, path: str) -> DataFrame:
+    """set, n and ``column`` of each set in ``chosen``: its n-grams (grams), or how many lie in each hash range (ranges).
 
     Only the first document of such a set is read again, found by a bitmap of document ids.
     """
-    wanted = described.join(shared.select("set").distinct(), "set", "left_semi")
+    wanted = described.join(chosen.select("set").distinct(), "set", "left_semi")
     bitmap = hash_bitmap(wanted.groupBy("set").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")).select("doc_id"))
+    item, sql = (pa.int64(), "bigint") if column == "grams" else (pa.int32(), "int")
 
     def from_sets(sets: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.array([set_id(g) for g in sets], dtype=np.uint64)
-        ranges = [np.bincount(g >> np.uint64(57), minlength=RANGES) for g in sets]
+        values = [as_long(g) if column == "grams" else np.bincount(g >> np.uint64(57), minlength=RANGES) for g in sets]
         return pa.RecordBatch.from_arrays(
-            [pa.array(as_long(ids)), pa.array([as_long(g) for g in sets], pa.list_(pa.int64())),
-             pa.array([len(g) for g in sets], pa.int64()), pa.array(ranges, pa.list_(pa.int32()))],
-            ["set", "grams", "n", "ranges"])
+            [pa.array(as_long(ids)), pa.array([len(g) for g in sets], pa.int64()), pa.array(values, pa.list_(item))],
+            ["set", "n", column])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,9 +181,8 @@ def _candidate_sets(docs: DataFrame, described: DataFrame, shared: DataFrame, li
             for _, sets in _sets([batch.filter(pa.array(asked))], like.words):
                 yield from_sets(sets)
 
-    (docs.select("doc_id", "text").mapInArrow(run, "set long, grams array<bigint>, n long, ranges array<int>")
-     .write.parquet(f"{folder}/sets"))
-    return docs.sparkSession.read.parquet(f"{folder}/sets").dropDuplicates(["set"])
+    docs.select("doc_id", "text").mapInArrow(run, f"set long, n long, {column} array<{sql}>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path).dropDuplicates(["set"])
 
 
 def _suffix_filter(like: Similarity, a: str, b: str) -> str:
@@ -192,9 +191,8 @@ def _suffix_filter(like: Similarity, a: str, b: str) -> str:
             f"* {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) that are similar enough, each compared once."""
-    grams = sets.select("set", "n", "grams")
+def _verified(pairs: DataFrame, grams: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) that are similar enough, each compared once; ``grams`` has the n-grams of their sets."""
     return (pairs.join(grams.toDF("a", "n_a", "grams_a"), "a").join(grams.toDF("b", "n_b", "grams_b"), "b")
             .where(f"size(array_intersect(grams_a, grams_b)) * {100 + like.percent} >= (n_a + n_b) * {like.percent}")
             .select("a", "b"))
@@ -210,16 +208,23 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     folder = new_work_dir(spark, "jaccard")
     described, counts = _describe(docs, like, folder)
     shared = _tightened(_shared_prefixes(docs, like, counts, folder), like, folder)
-    sets = _candidate_sets(docs, described, shared, like, folder)
-    ranges = sets.select("set", "n", "ranges")
+    ranges = _chosen_sets(docs, described, shared, like, "ranges", f"{folder}/ranges")
+
+    def write_links(step: int, pairs: DataFrame) -> DataFrame:
+        """Verify ``pairs`` on the full sets of what the filters left, and return them."""
+        pairs.write.parquet(f"{folder}/pairs/step={step}")
+        pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set"))
+        grams = _chosen_sets(docs, described, ends, like, "grams", f"{folder}/grams/step={step}")
+        _verified(pairs, grams, like).write.parquet(f"{folder}/links/step={step}")
+        return pairs
+
     to_pivot = (shared.where("pivot.set <> set").withColumn("own", F.struct("n", "place"))
                 .where(_may_link(like, "own", "pivot"))
                 .select(F.greatest("set", "pivot.set").alias("a"), F.least("set", "pivot.set").alias("b")).distinct()
                 .join(ranges.alias("x"), F.expr("a = x.set"))
                 .join(ranges.alias("y"), F.expr("b = y.set and " + _suffix_filter(like, "x", "y"))).select("a", "b"))
-    to_pivot.write.parquet(f"{folder}/pivot-pairs")
-    to_pivot = spark.read.parquet(f"{folder}/pivot-pairs")
-    _verified(to_pivot, sets, like).write.parquet(f"{folder}/links/step=1")
+    to_pivot = write_links(1, to_pivot)
     groups = connected_components(spark.read.parquet(f"{folder}/links/step=1"))
     rows = (shared.select("gram", "set", "n", "place").join(groups, F.col("set") == F.col("id"), "left")
             .select("gram", "set", "n", "place", F.coalesce("component", "set").alias("part")))
@@ -230,8 +235,7 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
         + _may_link(like, "x", "y") + " and " + _suffix_filter(like, "x", "y")))
             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
             .join(to_pivot, ["a", "b"], "left_anti"))
-    rest.write.parquet(f"{folder}/other-pairs")
-    _verified(spark.read.parquet(f"{folder}/other-pairs"), sets, like).write.parquet(f"{folder}/links/step=2")
+    write_links(2, rest)
     groups = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     parts = (described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"))
              .join(groups, F.col("set") == F.col("id"), "left")
