@@ -24,6 +24,32 @@ def smallest_reachable(ids, linked):
     return label
 
 
+def shingles_and_groups(texts):
+    """The four-word shingles of each text, and the smallest id it reaches over pairs of similarity 0.85."""
+    sets = {}
+    for i, text in texts.items():
+        split = (text or "").lower().split()
+        sets[i] = {tuple(split[k : k + 4]) for k in range(max(1, len(split) - 3))} if split else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
+             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    return sets, smallest_reachable(list(sets), links)
+
+
+def test_appended_and_truncated_copies_equal_all_pairs(spark):
+    random.seed(12)
+    texts = {}
+    for i in range(0, 600, 2):
+        words = [f"w{random.randrange(3000)}" for _ in range(random.randint(12, 90))]
+        more = [f"w{random.randrange(3000)}" for _ in range(random.randint(1, max(1, len(words) // 6)))]
+        texts[i] = " ".join(words)
+        texts[i + 1] = " ".join(random.choice((words + more, more + words, words[: -len(more)])))
+    sets, expected = shingles_and_groups(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, Similarity(4, 85)).collect()}
+    assert sum(i != low for i, low in expected.items()) > 200
+    assert got == expected
+
+
 def test_similar_documents_equal_all_pairs(spark):
     random.seed(4)
     words = [f"w{i}" for i in range(500)]
@@ -34,13 +60,7 @@ def test_similar_documents_equal_all_pairs(spark):
         for _ in range(random.choice((0, 1, 2, 6))):
             text[random.randrange(60)] = random.choice(words)
         texts[i] = " ".join(text)
-    sets = {}
-    for i, text in texts.items():
-        split = (text or "").lower().split()
-        sets[i] = {tuple(split[k : k + 4]) for k in range(max(1, len(split) - 3))} if split else set()
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a]
-             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    expected = smallest_reachable(list(sets), links)
+    sets, expected = shingles_and_groups(texts)
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in texts.items()], "doc_id long, text string, n int, set string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(docs, Similarity(4, 85)).collect()}
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}

@@ -32,6 +32,7 @@ from tripflow.llm.hash_filter import as_long, hash_bitmap, in_bitmap
 from tripflow.plans.context import new_work_dir
 
 BUCKET_BITS = 17
+LOW_BITS = np.uint64((1 << 64 - BUCKET_BITS) - 1)
 RANGES = 128
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,58 +106,69 @@ def _describe(docs: DataFrame, like: Similarity, folder: str) -> tuple[DataFrame
 
 
 def _shared_prefixes(docs: DataFrame, like: Similarity, counts: np.ndarray, folder: str) -> DataFrame:
-    """Prefix n-grams that two sets or more have, with each set's size and the n-gram's place in it."""
+    """Prefix n-grams that two sets or more have in their prefixes, with each set's size and the n-gram's place in it.
+
+    An n-gram's number is its rank in the order of all n-grams; ``last`` is that of the prefix's last one.
+    """
+    rank = np.empty(len(counts), dtype=np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    below = np.uint64(64 - BUCKET_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for _, sets in _sets(batches, like.words):
-            rows: list[list[np.ndarray]] = [[], [], [], []]
+            rows: list[list[np.ndarray]] = [[], [], [], [], []]
             for grams in sets:
                 one = set_id(grams)
                 if not one or one in seen:
                     continue
                 seen.add(one)
-                often = counts[grams >> np.uint64(64 - BUCKET_BITS)]
                 size = like.prefix(len(grams))
-                first = np.lexsort((grams, often))[:size]
-                for row, values in zip(rows, (grams[first], np.full(size, one, np.uint64),
-                                              np.full(size, len(grams), np.int32), np.arange(size, dtype=np.int32)), strict=True):
+                # The first bit is turned round, as SQL compares signed numbers.
+                first = np.sort(rank[grams >> below] << below | grams & LOW_BITS)[:size] ^ np.uint64(1 << 63)
+                for row, values in zip(rows, (first, np.full(size, one, np.uint64), np.full(size, len(grams), np.int32),
+                                              np.arange(size, dtype=np.int32), np.full(size, first[-1])), strict=True):
                     row.append(values)
             if rows[0]:
-                gram, own, n, place = map(np.concatenate, rows)
-                yield pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(as_long(own)), pa.array(n), pa.array(place)],
-                                                 ["gram", "set", "n", "place"])
+                gram, own, n, place, last = map(np.concatenate, rows)
+                yield pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(as_long(own)), pa.array(n), pa.array(place),
+                                                  pa.array(as_long(last))], ["gram", "set", "n", "place", "last"])
 
     same = Window.partitionBy("gram").orderBy("set")
     others = [F.lag("set").over(same), F.lead("set").over(same)]
-    rows = docs.select("text").mapInArrow(run, "gram long, set long, n int, place int")
+    rows = docs.select("text").mapInArrow(run, "gram long, set long, n int, place int, last long")
     (rows.withColumn("others", F.array(*others)).where("exists(others, x -> x <> set)").drop("others")
      .write.parquet(f"{folder}/shared"))
     return docs.sparkSession.read.parquet(f"{folder}/shared").dropDuplicates(["gram", "set"])
 
 
-def _tightened(shared: DataFrame, like: Similarity, folder: str, rounds: int = 2) -> DataFrame:
-    """Shared prefix n-grams with better places, and a pivot for each n-gram: one of its sets, chosen by hash.
+def _tightened(shared: DataFrame, like: Similarity, folder: str) -> DataFrame:
+    """Shared prefix n-grams with a second place, and a pivot for each n-gram: one of its sets, chosen by hash.
 
-    Prefix n-grams that no other set has cannot be in an overlap, wherever they stand. Counting them before the
-    shared ones raises the places, and sets that differ too much from all others go. Then others may be alone.
+    A prefix n-gram that no other prefix has can still stand behind the prefix of a set whose prefix ends earlier.
+    It is in no overlap with sets whose prefix ends at the same n-gram or later. ``late`` is the place with all such
+    n-grams counted before the shared ones, and holds against those sets only. Of an n-gram's sets, those go that
+    are too late against all that end later and have no set before them that is not.
     """
     own = Window.partitionBy("set")
     size = F.expr(f"n - ceil(n * {like.percent} / 100) + 1")
-    for _ in range(rounds):
-        shared = (shared.withColumn("place", size - F.count("*").over(own) + F.row_number().over(own.orderBy("place")) - 1)
-                  .where(f"(n - place) * 100 >= n * {like.percent}"))
-        pivots = shared.groupBy("gram").agg(F.min_by(F.struct("set", "n", "place"), F.xxhash64("set", "gram")).alias("pivot"),
-                                            F.count("*").alias("sets"))
-        shared = shared.drop("pivot").join(pivots.where("sets > 1").drop("sets"), "gram")
-    shared.write.parquet(f"{folder}/tightened")
+    shared = shared.withColumn(
+        "late", (size - F.count("*").over(own) + F.row_number().over(own.orderBy("place")) - 1).cast("int"))
+    able = F.expr(f"(n - late) * 100 >= n * {like.percent}")
+    end = F.struct("last", "set")
+    pivots = shared.groupBy("gram").agg(
+        F.min(F.when(able, F.struct(F.xxhash64("set", "gram").alias("hash"), "set", "n", "place", "late", "last"))).alias("pivot"),
+        F.min(F.when(able, end)).alias("low"), F.max(end).alias("high")).where("high > low")
+    (shared.join(pivots, "gram").where(end >= F.col("low")).drop("low", "high")
+     .withColumn("pivot", F.col("pivot").dropFields("hash")).write.parquet(f"{folder}/tightened"))
     return shared.sparkSession.read.parquet(f"{folder}/tightened")
 
 
 def _may_link(like: Similarity, a: str, b: str) -> str:
     """SQL test by length and by the places of the first shared n-gram."""
+    left = [f"{x}.n - if({x}.last <= {y}.last, {x}.late, {x}.place)" for x, y in ((a, b), (b, a))]
     return (f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {like.percent} and "
-            f"least({a}.n - {a}.place, {b}.n - {b}.place) * {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
+            f"least({left[0]}, {left[1]}) * {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
 
 
 def _chosen_sets(docs: DataFrame, described: DataFrame, chosen: DataFrame, like: Similarity, column: str, path: str) -> DataFrame:
@@ -219,15 +231,15 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
         _verified(pairs, grams, like).write.parquet(f"{folder}/links/step={step}")
         return pairs
 
-    to_pivot = (shared.where("pivot.set <> set").withColumn("own", F.struct("n", "place"))
+    to_pivot = (shared.where("pivot.set <> set").withColumn("own", F.struct("n", "place", "late", "last"))
                 .where(_may_link(like, "own", "pivot"))
                 .select(F.greatest("set", "pivot.set").alias("a"), F.least("set", "pivot.set").alias("b")).distinct()
                 .join(ranges.alias("x"), F.expr("a = x.set"))
                 .join(ranges.alias("y"), F.expr("b = y.set and " + _suffix_filter(like, "x", "y"))).select("a", "b"))
     to_pivot = write_links(1, to_pivot)
     groups = connected_components(spark.read.parquet(f"{folder}/links/step=1"))
-    rows = (shared.select("gram", "set", "n", "place").join(groups, F.col("set") == F.col("id"), "left")
-            .select("gram", "set", "n", "place", F.coalesce("component", "set").alias("part")))
+    rows = (shared.drop("pivot").join(groups, F.col("set") == F.col("id"), "left")
+            .select("gram", "set", "n", "place", "late", "last", F.coalesce("component", "set").alias("part")))
     mixed = rows.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     rows = rows.join(mixed, "gram", "left_semi").join(ranges.drop("n"), "set")
     rest = (rows.alias("x").join(rows.alias("y"), F.expr(
