@@ -18,11 +18,15 @@ from tripflow.llm.batches import text_udf
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` whose last group (or whole match) has ``least`` characters or more are secrets."""
+    """Matches of ``pattern`` whose last group (or whole match) has ``least`` characters or more are secrets.
+
+    ``rest`` is a regular expression for what belongs to the secret behind such a match.
+    """
 
     kind: str
     pattern: str
     least: int = 0
+    rest: str = ""
 
 
 ASSIGNMENT = (ascii_letters_either_case("(password|passwd|secret|token|api_?key)")
@@ -33,10 +37,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# A key reaches to its END line. Without one it is the lines or words of base64 that follow, also quoted, escaped or joined
+# by "+" as in source code, and a last shorter piece that ends its line or is no plain word.
+GAP = r"(?:\\[nrt]|\+(?=\s)|[^A-Za-z0-9+/=-])*+"
+KEY_BODY = (r"(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|(?:{GAP}Proc-Type:\s?4,ENCRYPTED)?(?:{GAP}DEK-Info:\s?[A-Z0-9-]+,[0-9A-Fa-f]+)?"
+            rf"(?:{GAP}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+            rf"(?:{GAP}(?:[A-Za-z0-9+/]++=*+(?=[\"'\\]|\s*?(?:\n|\Z))|(?=[A-Za-z+/]*(?:[0-9+/=]|[a-z][A-Z]))[A-Za-z0-9+/]++=*+))?")
 TOKEN_RULES = (
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY),
 )
 RULES = BASE_RULES + TOKEN_RULES
 
@@ -51,6 +62,7 @@ class Scanner:
         self.first_row = compile_rules([r.pattern for r in rules]).rows()[0]
         self.starts = [StartFinder(r.pattern) for r in rules]
         self.whole = [re.compile(r.pattern) for r in rules]
+        self.rest = [re.compile(r.rest) if r.rest else None for r in rules]
 
     def ends(self, data: bytes) -> list[list[int]]:
         """For each rule the ends of its matches, from one pass over the bytes."""
@@ -81,6 +93,8 @@ class Scanner:
                 least = end
                 match = self.whole[k].fullmatch(text, start, end)
                 if match and len(match[match.lastindex or 0]) >= rule.least:
+                    if self.rest[k] and (more := self.rest[k].match(text, end)):
+                        end = more.end()
                     found.append((start, k, end))
         return [(self.rules[k].kind, start, end) for start, k, end in sorted(found)]
 
