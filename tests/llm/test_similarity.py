@@ -8,7 +8,7 @@ import numpy as np
 
 from tripflow.llm.decontamination import benchmark_matches
 from tripflow.llm.jaccard_join import Similarity, similar_documents
-from tripflow.llm.toxicity import fit_texts, toxicity
+from tripflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
 from tripflow.llm.vector_links import vector_links
 
 
@@ -109,3 +109,21 @@ def test_toxicity_on_held_out_texts(spark):
     rows = held_out.select("toxic", toxicity(held_out["text"], model).alias("score")).collect()
     assert all(0 <= r["score"] <= 1 for r in rows)
     assert sum((r["score"] >= 0.5) == r["toxic"] for r in rows) >= 0.95 * len(rows)
+
+
+def test_rare_toxic_labels_are_learnt_from(spark):
+    random.seed(9)
+    everyday = ["".join(random.choices("aeioulnrst", k=random.randint(2, 8))) for _ in range(300)]
+    bad = ["wretchgob", "spitebrute", "foulmuck"]
+    rows = []
+    for i in range(3000):
+        words = random.choices(everyday, k=40)
+        if i % 100 == 0:
+            words[5:30:5] = random.choices(bad, k=5)
+        rows.append((i, " ".join(words), int(i % 100 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for labels, most in ((df, 200), (df.where("doc_id < 600"), 4000)):
+        model = fit_toxicity(df.select("doc_id", "text"), labels.select("doc_id", "toxic"), most)
+        scores = df.select("toxic", toxicity(df["text"], model).alias("score")).collect()
+        assert sum(r["score"] >= 0.5 for r in scores if r["toxic"]) >= 25
+        assert sum(r["score"] >= 0.5 for r in scores if not r["toxic"]) <= 30

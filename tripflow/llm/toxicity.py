@@ -69,14 +69,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
-def fit_texts(toxic: list[str], ordinary: list[str], share: float = 0.02) -> ToxicityModel:
-    """Train on toxic and ordinary texts. ``share`` of the toxic texts must have a word for it to count as theirs."""
+def fit_texts(toxic: list[str], ordinary: list[str], share: float = 0.02, odds: float | None = None) -> ToxicityModel:
+    """Train on toxic and ordinary texts. ``share`` of the toxic texts must have a word for it to count as theirs.
+
+    ``odds`` is how many toxic texts there are for each ordinary one where the texts come from, if not as many as here.
+    """
     toxic, ordinary = list(dict.fromkeys(toxic)), list(dict.fromkeys(ordinary))
-    if len(toxic) < 10 or len(ordinary) < 10:
+    if not toxic or not ordinary:
         return ToxicityModel()
     everyday = {w for t in ordinary for w in WORDS.findall(t.lower())}
     found = Counter(w for t in toxic for w in set(WORDS.findall(t.lower())) - everyday)
-    common = [w for w, n in found.items() if n >= max(2, share * len(toxic))]
+    common = [w for w, n in found.items() if n >= max(min(2, len(toxic)), share * len(toxic))]
     samples = [w for t in ordinary[: len(toxic)] for w in windows(t)]
     try:
         start = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=32, d=6).as_bytes()
@@ -87,20 +90,30 @@ def fit_texts(toxic: list[str], ordinary: list[str], share: float = 0.02) -> Tox
     model = ToxicityModel(start, start + f" {' '.join(common)} ".encode())
     x = np.array([savings(model, t) for t in toxic + ordinary])
     weights = _logistic(x, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
+    if odds:
+        weights[0] += np.log(odds * len(ordinary) / len(toxic))
     return ToxicityModel(model.ordinary, model.toxic, tuple(weights.tolist()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel:
-    """Train on at most ``most`` labelled documents, chosen by a hash of their id, in their natural mixture.
+    """Train on at most ``most`` labelled documents, chosen by a hash of their id; up to half of them are toxic ones.
 
-    ``docs`` has doc_id and text; ``labels`` has doc_id and toxic (0 or 1). Labels without a document or
-    without a value are left out; a document that has both labels counts as toxic.
+    The scores hold for the mixture of all labels. ``docs`` has doc_id and text; ``labels`` has doc_id and toxic
+    (0 or 1). Labels without a document or without a value are left out; a document that has both labels counts
+    as toxic.
     """
-    chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").collect()
+    labelled = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                .join(docs.where("text is not null").select("doc_id").distinct(), "doc_id", "left_semi"))
+    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if not counts.get(1) or not counts.get(0):
+        return ToxicityModel()
+    bad = min(counts[1], max(most // 2, most - counts[0]))
+    chosen = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+              for label, n in ((1, bad), (0, most - bad))]
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit_texts([r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0])
+    return fit_texts([r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0],
+                     odds=counts[1] / counts[0])
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
