@@ -93,6 +93,14 @@ def test_benchmark_items_are_found_also_with_other_values(spark):
     assert got == {(1, 9): True, (2, 9): False}
 
 
+def test_an_edited_quote_is_found_at_every_place(spark):
+    item = [f"plain{'abcdefghijklmnopqrstuvwxyz'[i % 26]}{'xyz'[i // 26]}" for i in range(30)]
+    edited = " ".join([*item[:15], "inserted", *item[15:]])
+    docs = spark.createDataFrame([(n, "before " * n + edited) for n in range(8)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in benchmark_matches(docs, items).collect()) == list(range(8))
+
+
 def test_toxicity_on_held_out_texts(spark):
     random.seed(8)
     everyday = ["".join(random.choices("aeioulnrst", k=random.randint(2, 8))) for _ in range(800)]

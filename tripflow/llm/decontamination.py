@@ -140,10 +140,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shape: Template = Templ
     """
     asked = template_windows(items, "item_id", shape)
     sizes = asked.groupBy("item_id").agg(F.countDistinct("place").alias("all_windows"))
-    # The place within the document less that in the item: quotes keep it over their whole length.
+    # The place within the document less that in the item: quotes keep it over their whole length. Groups of four
+    # such shifts overlap by two, so that a word more or less in the middle leaves both parts in one group.
     found = (template_windows(docs, "doc_id", shape, hash_bitmap(asked.select("hash")))
              .join(asked.toDF("item_id", "hash", "item_place", "item_slots"), "hash")
-             .withColumn("shift", F.floor((F.col("place") - F.col("item_place")) / 4)))
+             .withColumn("shift", F.explode(F.expr("array(floor((place - item_place) / 2), floor((place - item_place) / 2) + 1)"))))
     windows = (found.groupBy("doc_id", "item_id", "shift")
                .agg(F.countDistinct("item_place").alias("windows"),
                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
