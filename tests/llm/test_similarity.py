@@ -101,6 +101,14 @@ def test_an_edited_quote_is_found_at_every_place(spark):
     assert sorted(r["doc_id"] for r in benchmark_matches(docs, items).collect()) == list(range(8))
 
 
+def test_names_that_start_sentences_may_change(spark):
+    item = "Tom has 3 apples. Tom buys 4 more. How many apples does Tom have?"
+    docs = spark.createDataFrame([(1, item), (2, item.replace("Tom", "Anna")), (3, "It was late. " + item.replace("Tom", "Anna"))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r["doc_id"]: r["same_values"] for r in benchmark_matches(docs, items).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_toxicity_on_held_out_texts(spark):
     random.seed(8)
     everyday = ["".join(random.choices("aeioulnrst", k=random.randint(2, 8))) for _ in range(800)]

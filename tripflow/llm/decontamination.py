@@ -72,7 +72,8 @@ class WordCodes(dict):
 def text_windows(texts: list[str], known: WordCodes, shape: Template) -> tuple[np.ndarray, ...]:
     """Text number, place and hash of each window with enough plain words, the start of its values, and the values.
 
-    All texts are handled as one run of words; windows that reach over the end of a text are left out.
+    All texts are handled as one run of words; windows that reach over the end of a text are left out. A capital at
+    the start of a sentence may or may not be a name, so windows with one come in both forms.
     """
     split = [t.split() for t in texts]
     counts = np.array([len(words) for words in split], dtype=np.int64)
@@ -89,19 +90,25 @@ def text_windows(texts: list[str], known: WordCodes, shape: Template) -> tuple[n
     number = kind & NUMERIC > 0
     name = (kind & CAPITAL > 0) & (before & STOP == 0)
     unit = (kind & UNIT > 0) & (before & NUMERIC > 0)
-    slot = number | name | unit
-    words = np.where(slot, SLOTS[np.where(number, 0, np.where(name, 1, 2))], codes & ~np.uint64(15))
-    hashes = np.zeros(len(codes) - size + 1, dtype=np.uint64)
-    for k in range(size):
-        hashes ^= hashes >> np.uint64(31)
-        hashes *= MULTIPLIER
-        hashes += words[k : len(codes) - size + 1 + k]
-    hashes ^= hashes >> np.uint64(32)
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    inside = np.arange(len(hashes)) + size <= np.repeat(ends, counts)[: len(hashes)]
-    at = np.flatnonzero(inside & (filled[size:] - filled[:-size] <= size - shape.literal))
-    text = np.repeat(np.arange(len(texts)), counts)[at]
-    return text, at - (ends - counts)[text], hashes[at], at, np.where(slot, codes | np.uint64(15), np.uint64(0))
+    inside = np.arange(len(codes) - size + 1) + size <= np.repeat(ends, counts)[: len(codes) - size + 1]
+    first = (kind & CAPITAL > 0) & (before & STOP > 0)
+    firsts = np.concatenate([[0], np.cumsum(first)])
+    found = []
+    for form, (names, asked) in enumerate(((name, inside), (name | first, inside & (firsts[size:] > firsts[:-size])))):
+        slot = number | names | unit
+        words = np.where(slot, SLOTS[np.where(number, 0, np.where(names, 1, 2))], codes & ~np.uint64(15))
+        filled = np.concatenate([[0], np.cumsum(slot)])
+        at = np.flatnonzero(asked & (filled[size:] - filled[:-size] <= size - shape.literal))
+        hashes = np.zeros(len(inside), dtype=np.uint64)
+        for k in range(size):
+            hashes ^= hashes >> np.uint64(31)
+            hashes *= MULTIPLIER
+            hashes += words[k : k + len(inside)]
+        hashes ^= hashes >> np.uint64(32)
+        text = np.repeat(np.arange(len(texts)), counts)[at]
+        found.append((text, at - (ends - counts)[text], hashes[at], at + form * len(codes),
+                      np.where(slot, codes | np.uint64(15), np.uint64(0))))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def template_windows(rows: DataFrame, key: str, shape: Template, bitmap: np.ndarray | None = None) -> DataFrame:
