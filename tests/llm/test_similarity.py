@@ -109,6 +109,15 @@ def test_names_that_start_sentences_may_change(spark):
     assert {r["doc_id"]: r["same_values"] for r in benchmark_matches(docs, items).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_items_without_a_window_are_found_when_quoted(spark):
+    texts = ["What is 12 + 30?", "Name the largest moon", "3 5 8 13 21 34 55 89 144 233"]
+    docs = spark.createDataFrame([(i, f"Some words. {t} More words.") for i, t in enumerate(texts)]
+                                 + [(7, "What is 12 + 31? Name the largest star 3 5 8 13")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"], r["same_values"]) for r in benchmark_matches(docs, items).collect()) == [
+        (i, i, True) for i in range(3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     random.seed(8)
     everyday = ["".join(random.choices("aeioulnrst", k=random.randint(2, 8))) for _ in range(800)]
