@@ -38,6 +38,16 @@ complementary footer contentinfo header masthead comment comments commentlist di
 sharing social related recommended recommendations newsletter subscribe subscription signup login search widget toolbar
 pagination pager copyright legal disclaimer form""".split())
 
+# Side words for what readers write, which can be longer than the article.
+TALK_WORDS = frozenset("comment comments commentlist disqus reply replies respond discussion".split())
+# Elements whose end tag may be left out: a start tag of the same group ends them, and a paragraph ends before these blocks.
+GROUPS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
+ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form
+h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
+# Within these, the elements of the named groups outside stay open.
+SCOPES = {"table": ("p", "li", "dd", "td", "tr"), "ul": ("li",), "ol": ("li",), "menu": ("li",), "dir": ("li",), "dl": ("dd",),
+          "button": ("p",), "td": ("p",), "th": ("p",), "tr": ("td",)}
+
 # A tag ends before the next "<", except within quotes of up to 4096 characters, so broken pages take linear time.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+')*+)>"""
                  r"""|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>""", re.S)
@@ -48,12 +58,22 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Block:
-    """Text between two block tags; ``side`` if the markup names it as no part of an article."""
+    """Text between two block tags; ``side`` if its elements never hold an article, ``named`` the element with a side word."""
 
     text: str
     linked: int
     side: bool
     main: bool
+    named: int
+
+
+@dataclass
+class Named:
+    """An element with a side word in its class, id or role, and the next such element around it."""
+
+    outer: int
+    talk: bool
+    main: bool = False
 
 
 @dataclass(frozen=True)
@@ -68,27 +88,34 @@ class BlockRules:
 def _is_side(name: str, attributes: str, in_main: bool) -> bool:
     if name in SIDE_TAGS or name == "header" and not in_main:
         return True
+    return bool(attributes) and name not in ("body", "html", "main") and HIDDEN.search(attributes) is not None
+
+
+def _side_words(name: str, attributes: str) -> set[str]:
     if not attributes or name in ("body", "html", "main"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
+        return set()
     named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return any(part.lower() in SIDE_WORDS for part in NAME_PARTS.findall(named))
+    return {part.lower() for part in NAME_PARTS.findall(named)} & SIDE_WORDS
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space as single blanks."""
+def page_blocks(page: str) -> tuple[list[Block], list[Named]]:
+    """The blocks of a page in order, with character references decoded and white space as single blanks.
+
+    The elements with side words come in order too, after one that stands for the page.
+    """
+    named = [Named(0, False)]
     blocks: list[Block] = []
     words: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, within side matter, within an article
+    # Open elements: name, within side matter, within an article, element with a side word, open elements by group.
+    outside: tuple = ("", False, False, 0, {})
+    stack: list[tuple] = []
     opened: dict[str, int] = {}
     linked = at = 0
-    side = main = False
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(words).split()):
-            blocks.append(Block(text, linked, side, main))
+            blocks.append(Block(text, linked, *(stack[-1] if stack else outside)[1:4]))
         words.clear()
         linked = 0
 
@@ -100,6 +127,10 @@ def page_blocks(page: str) -> list[Block]:
             if opened.get("a"):
                 linked += len(text.strip())
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop()[0]] -= 1
+
     while found := TAG.search(page, at):
         add(page[at : found.start()])
         at = found.end()
@@ -113,23 +144,33 @@ def page_blocks(page: str) -> list[Block]:
             words.append(" ")
         if closing:
             if opened.get(name):
-                while stack:
-                    last = stack.pop()[0]
-                    opened[last] -= 1
-                    if last == name:
-                        break
-                side, main = stack[-1][1:] if stack else (False, False)
-        elif name in RAW_TAGS:
+                while stack[-1][0] != name:
+                    close(len(stack) - 1)
+                close(len(stack) - 1)
+            continue
+        for group in ("p" if name in ENDS_P else None, GROUPS.get(name)):
+            if stack and group in stack[-1][4]:
+                close(stack[-1][4][group])
+        if name in RAW_TAGS:
             end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID_TAGS and not attributes.endswith("/"):
+            _, side, main, around, near = stack[-1] if stack else outside
             main = main or name in MAIN_TAGS
-            side = side or _is_side(name, attributes, main)
-            stack.append((name, side, main))
+            if words_found := _side_words(name, attributes):
+                named.append(Named(around, bool(words_found & TALK_WORDS)))
+                around = len(named) - 1
+            if name == "main":
+                named[around].main = True
+            if name in SCOPES:
+                near = {k: v for k, v in near.items() if k not in SCOPES[name]}
+            if name in GROUPS:
+                near = {**near, GROUPS[name]: len(stack)}
+            stack.append((name, side or _is_side(name, attributes, main), main, around, near))
             opened[name] = opened.get(name, 0) + 1
     add(page[at:])
     end_block()
-    return blocks
+    return blocks, named
 
 
 def judge(block: Block, rules: BlockRules) -> bool | None:
@@ -143,16 +184,38 @@ def judge(block: Block, rules: BlockRules) -> bool | None:
     return True if stops >= rules.stop_words * max(1, len(words)) else None
 
 
+def _left_out(judged: list[tuple[Block, bool | None]], named: list[Named]) -> list[bool]:
+    """Which elements with side words are side matter.
+
+    One that holds the page's main element or most of its text is not, as its name tells of its layout. Readers'
+    words can be most of the text, so they are side matter unless there is no other.
+    """
+    size = [0] * len(named)
+    for block, label in judged:
+        size[block.named] += len(block.text) if label is not False else 0
+    for i in range(len(named) - 1, 0, -1):
+        size[named[i].outer] += size[i]
+        named[named[i].outer].main |= named[i].main
+    out = [False]
+    for one, inside in zip(named[1:], size[1:], strict=True):
+        rest = size[0] - inside
+        out.append(out[one.outer] or not (one.main or inside > 0 and (rest == 0 if one.talk else inside > rest)))
+    return out
+
+
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The article of a page, its blocks joined by blanks.
 
-    Blocks that the markup names as side matter go first. If the page marks an article, text outside it goes
+    Blocks that the markup marks as side matter go first. If the page marks an article, text outside it goes
     too. If no block of the rest can be told for certain, all of it without mostly linked blocks is the article.
     """
-    blocks = [b for b in page_blocks(page) if not b.side]
-    if any(b.main for b in blocks):
-        blocks = [b for b in blocks if b.main]
-    labels = [judge(b, rules) for b in blocks]
+    found, named = page_blocks(page)
+    judged = [(b, judge(b, rules)) for b in found if not b.side]
+    left_out = _left_out(judged, named)
+    judged = [(b, label) for b, label in judged if not left_out[b.named]]
+    if any(b.main for b, _ in judged):
+        judged = [(b, label) for b, label in judged if b.main]
+    blocks, labels = [b for b, _ in judged], [label for _, label in judged]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, k = [], 0
     for i, block in enumerate(blocks):
