@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, decontamination, html_text, jaccard_join, personal_data, secret_scan, token_counts, token_files
+from tripflow.llm import bpe, decontamination, html_text, jaccard_join, language_model, lexical_search, personal_data
+from tripflow.llm import secret_scan, token_counts, token_files
 from tripflow.llm import toxicity as toxic_text
 from tripflow.llm import vector_links
 from tripflow.plans.context import new_work_dir
@@ -118,3 +119,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = docs.select("doc_id", bpe.encode_decode(docs["text"], tokenizer_file("word_bpe_49k.json")).alias("coded"))
     return coded.select("doc_id", "coded.n_tokens", sha256(F.col("coded.ids")).alias("ids_sha256"),
                         sha256(F.col("coded.decoded")).alias("decoded_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its terms."""
+    return lexical_search.ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a language model that learns from six documents in seven."""
+    docs = read(spark, data_dir, "documents")
+
+    def is_held_out(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
+
+    scored = language_model.score_texts(docs, language_model.fit_language_model(docs.where(~is_held_out("doc_id"))))
+    return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
