@@ -80,23 +80,26 @@ class HiddenMarkov:
         return cls(np.full(states, 1 / states), moves, emissions / emissions.sum(axis=0))
 
 
-def _side_by_side(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of sequences from long to short, where each starts, and how many have a token at each step."""
+def _by_step(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Order of sequences from long to short, all their first tokens, all second ones and so on, and where each step starts."""
     order = np.argsort(-sizes, kind="stable")
     starts = (np.cumsum(sizes) - sizes)[order]
-    return order, starts, len(sizes) - np.searchsorted(sizes[order][::-1], np.arange(sizes.max(initial=0)), side="right")
+    active = len(sizes) - np.searchsorted(sizes[order][::-1], np.arange(sizes.max(initial=0)), side="right")
+    places = np.concatenate([starts[:count] + step for step, count in enumerate(active.tolist())] or [starts])
+    return order, tokens[places], [0, *np.cumsum(active).tolist()]
 
 
 def log_likelihoods(tokens: np.ndarray, sizes: np.ndarray, model: HiddenMarkov) -> np.ndarray:
     """log10 likelihood of each sequence of classes; ``tokens`` holds them one after the other, none is empty."""
-    order, starts, active = _side_by_side(sizes)
+    order, tokens, steps = _by_step(tokens, sizes)
     logs = np.zeros(len(sizes))
-    state = np.tile(model.start, (len(sizes), 1))
-    for step, count in enumerate(active.tolist()):
-        state = (state[:count] @ model.moves if step else state) * model.emissions[tokens[starts[:count] + step]]
-        total = state.sum(axis=1)
-        state /= total[:, None]
-        logs[:count] += np.log10(total)
+    # A row for each state: sums over states then run along whole rows.
+    state, emissions = np.tile(model.start[:, None], len(sizes)), np.ascontiguousarray(model.emissions.T)
+    for at, end in zip(steps, steps[1:], strict=False):
+        state = (model.moves.T @ state[:, : end - at] if at else state) * emissions[:, tokens[at:end]]
+        total = state.sum(axis=0)
+        state /= total
+        logs[: end - at] += np.log10(total)
     out = np.empty(len(sizes))
     out[order] = logs
     return out
@@ -104,32 +107,31 @@ def log_likelihoods(tokens: np.ndarray, sizes: np.ndarray, model: HiddenMarkov)
 
 def expected_counts(tokens: np.ndarray, sizes: np.ndarray, model: HiddenMarkov) -> np.ndarray:
     """Expected emissions, moves and starts over some sequences, as ``HiddenMarkov.from_counts`` takes them."""
-    _, starts, active = _side_by_side(sizes)
+    _, tokens, steps = _by_step(tokens, sizes)
     classes, states = model.emissions.shape
-    emitted = model.emissions[tokens]
-    forward = np.empty_like(emitted)
+    emitted = np.ascontiguousarray(model.emissions.T)[:, tokens]
+    forward, before = np.empty_like(emitted), 0
+    for at, end in zip(steps, steps[1:], strict=False):
+        now = emitted[:, at:end]
+        now = (model.moves.T @ forward[:, before : before + end - at] if at else model.start[:, None]) * now
+        total = now.sum(axis=0)
+        np.divide(now, total, out=forward[:, at:end])
+        emitted[:, at:end] /= total
+        before = at
     moved = np.zeros((states, states))
-    for step, count in enumerate(active.tolist()):
-        at = starts[:count] + step
-        now = (forward[at - 1] @ model.moves if step else model.start) * emitted[at]
-        total = now.sum(axis=1, keepdims=True)
-        forward[at] = now / total
-        emitted[at] /= total
-    after = np.ones((0, states))
-    for step in range(len(active) - 1, -1, -1):
-        at = starts[: active[step]] + step
+    after = np.ones((states, 0))
+    for at, end in zip(steps[-2::-1], steps[:0:-1], strict=True):
         # ``after``: what follows each token, given the state it left; 1 at the end of a sequence.
-        now = np.ones((len(at), states))
-        now[: len(after)] = after @ model.moves.T
-        if len(after):
-            moved += forward[at[: len(after)]].T @ after
-        after = now * emitted[at]
-        forward[at] *= now
+        now = np.ones((states, end - at))
+        now[:, : after.shape[1]] = model.moves @ after
+        moved += forward[:, at : at + after.shape[1]] @ after.T
+        after = now * emitted[:, at:end]
+        forward[:, at:end] *= now
     out = np.empty((classes + states + 1, states))
     for state in range(states):
-        out[:classes, state] = np.bincount(tokens, forward[:, state], minlength=classes)
+        out[:classes, state] = np.bincount(tokens, forward[state], minlength=classes)
     out[classes:-1] = moved * model.moves
-    out[-1] = forward[starts].sum(axis=0)
+    out[-1] = forward[:, : len(sizes)].sum(axis=1)
     return out
 
 
@@ -150,7 +152,7 @@ def _read_texts(docs: DataFrame, path: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, number = ["part", "word", "n", "classes"], TaskContext.get().partitionId()
         for batch in batches:
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], TEXT_CHARS):
                 found = [token_hashes(t) for t in texts]
                 words, n = np.unique(np.concatenate(found), return_counts=True)
                 none = pa.nulls(len(words), pa.list_(pa.int16()))
