@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tripflow.llm import jaccard_join
 from tripflow.llm.decontamination import benchmark_matches
 from tripflow.llm.jaccard_join import Similarity, similar_documents
 from tripflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
@@ -152,3 +153,30 @@ def test_rare_toxic_labels_are_learnt_from(spark):
         scores = df.select("toxic", toxicity(df["text"], model).alias("score")).collect()
         assert sum(r["score"] >= 0.5 for r in scores if r["toxic"]) >= 25
         assert sum(r["score"] >= 0.5 for r in scores if not r["toxic"]) <= 30
+
+
+def test_pairs_grow_with_the_number_of_near_copies(spark, monkeypatch):
+    random.seed(9)
+    words, counted = [f"w{i}" for i in range(2000)], []
+    verified = jaccard_join._verified
+
+    def counting(pairs, *others):
+        counted.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    base, totals = random.choices(words, k=80), []
+    for size in (300, 600):
+        texts = []
+        for _ in range(size):
+            text = list(base)
+            for _ in range(random.randint(0, 3)):
+                text[random.randrange(80)] = random.choice(words)
+            texts.append(" ".join(text))
+        texts = dict(enumerate(texts))
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        counted.clear()
+        got = {r["doc_id"]: r["component_id"] for r in similar_documents(docs, Similarity(4, 85)).collect()}
+        assert got == shingles_and_groups(texts)[1]
+        totals.append(sum(counted))
+    assert totals[1] < 3 * totals[0], totals

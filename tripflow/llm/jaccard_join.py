@@ -1,16 +1,15 @@
 """Link documents whose sets of word n-grams are alike, by an exact prefix-filter join.
 
-1. One pass over the texts counts n-grams in hashed buckets. Any fixed order of
-   the n-grams gives exact results; bucket counts put rare ones first.
-2. Two sets of the wanted similarity share an n-gram among the first few of
-   each (their prefixes). Prefix n-grams are dealt out by hash; those of a single
-   set go. Length and position bound the overlap of the sets that are left.
-3. Sets that share a prefix n-gram are first compared with one pivot of that
-   n-gram. N-grams have different pivots, so most groups of near copies become
-   one component with few comparisons. Pairs within a component need no
-   comparison; all others get one.
-4. Counts of n-grams by hash range bound the overlap once more (the suffix
-   filter). What passes is verified on the full sets, once per pair.
+1. One pass over the texts counts n-grams in hashed buckets. Any fixed order of the n-grams gives exact results;
+   bucket counts put rare ones first. The same pass sketches each set: one bit for each hash range tells whether
+   the set has an odd number of n-grams there.
+2. Two sets of the wanted similarity share an n-gram among the first few of each (their prefixes). Prefix n-grams
+   are dealt out by hash; those without another set of about the same size go.
+3. Length, the place of the shared n-gram, and the sketches (the suffix filter: each bit in which they differ is a
+   difference of the sets) bound the similarity of two sets. What passes is verified on the full sets.
+4. Sets that share a prefix n-gram are first compared with one pivot of that n-gram, in a few rounds with other
+   pivots, so that groups of near copies become one component with few comparisons. Pairs within a component need
+   no comparison; all others get one.
 
 Equal sets are one node with one id, so exact copies are never compared.
 """
@@ -33,7 +32,9 @@ from tripflow.plans.context import new_work_dir
 
 BUCKET_BITS = 17
 LOW_BITS = np.uint64((1 << 64 - BUCKET_BITS) - 1)
-RANGES = 128
+# Bits of a sketch, and rounds of pivots before all other pairs are compared.
+SKETCH_BITS = 9
+PIVOT_ROUNDS = 1
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,22 +82,29 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
             at += len(texts)
 
 
+def set_sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit for each hash range: 1 if an odd number of n-grams lies there."""
+    counts = np.bincount(grams >> np.uint64(64 - SKETCH_BITS), minlength=1 << SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _describe(docs: DataFrame, like: Similarity, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """Set id and size of each document, and how often each bucket of n-grams occurs."""
+    """Set id, size and sketch of each document, and how often each bucket of n-grams occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-        names = ["doc_id", "set", "n", "bucket"]
+        names = ["doc_id", "set", "n", "sketch", "bucket"]
         for part, sets in _sets(batches, like.words):
             counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - BUCKET_BITS), minlength=len(counts))
             ids = np.array([set_id(g) for g in sets], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(as_long(ids)), pa.array([len(g) for g in sets], pa.int64()),
-                                              pa.nulls(len(sets), pa.int32())], names)
+                                              pa.array(map(set_sketch, sets), pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32())], names)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()),
-                                          pa.array(counts[used]), pa.array(used, pa.int32())], names)
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64())),
+                                          pa.array(used, pa.int32())], names)
 
-    (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set long, n long, bucket int")
+    (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set long, n long, sketch array<long>, bucket int")
      .write.parquet(f"{folder}/described"))
     found = docs.sparkSession.read.parquet(f"{folder}/described")
     table = found.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -105,10 +113,10 @@ def _describe(docs: DataFrame, like: Similarity, folder: str) -> tuple[DataFrame
     return found.where("bucket is null").drop("bucket"), counts
 
 
-def _shared_prefixes(docs: DataFrame, like: Similarity, counts: np.ndarray, folder: str) -> DataFrame:
-    """Prefix n-grams that two sets or more have in their prefixes, with each set's size and the n-gram's place in it.
+def _shared_prefixes(docs: DataFrame, described: DataFrame, like: Similarity, counts: np.ndarray, folder: str) -> DataFrame:
+    """Prefix n-grams of each set that another set of about its size has in its prefix too, with the set's sketch.
 
-    An n-gram's number is its rank in the order of all n-grams; ``last`` is that of the prefix's last one.
+    ``place`` is the n-gram's place in the set, by the order of all n-grams.
     """
     rank = np.empty(len(counts), dtype=np.uint64)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
@@ -117,94 +125,67 @@ def _shared_prefixes(docs: DataFrame, like: Similarity, counts: np.ndarray, fold
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for _, sets in _sets(batches, like.words):
-            rows: list[list[np.ndarray]] = [[], [], [], [], []]
+            rows: list[list[np.ndarray]] = [[], [], [], []]
             for grams in sets:
                 one = set_id(grams)
                 if not one or one in seen:
                     continue
                 seen.add(one)
                 size = like.prefix(len(grams))
-                # The first bit is turned round, as SQL compares signed numbers.
-                first = np.sort(rank[grams >> below] << below | grams & LOW_BITS)[:size] ^ np.uint64(1 << 63)
+                first = np.sort(rank[grams >> below] << below | grams & LOW_BITS)[:size]
                 for row, values in zip(rows, (first, np.full(size, one, np.uint64), np.full(size, len(grams), np.int32),
-                                              np.arange(size, dtype=np.int32), np.full(size, first[-1])), strict=True):
+                                              np.arange(size, dtype=np.int32)), strict=True):
                     row.append(values)
             if rows[0]:
-                gram, own, n, place, last = map(np.concatenate, rows)
-                yield pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(as_long(own)), pa.array(n), pa.array(place),
-                                                  pa.array(as_long(last))], ["gram", "set", "n", "place", "last"])
-
-    same = Window.partitionBy("gram").orderBy("set")
-    others = [F.lag("set").over(same), F.lead("set").over(same)]
-    rows = docs.select("text").mapInArrow(run, "gram long, set long, n int, place int, last long")
-    (rows.withColumn("others", F.array(*others)).where("exists(others, x -> x <> set)").drop("others")
-     .write.parquet(f"{folder}/shared"))
-    return docs.sparkSession.read.parquet(f"{folder}/shared").dropDuplicates(["gram", "set"])
-
-
-def _tightened(shared: DataFrame, like: Similarity, folder: str) -> DataFrame:
-    """Shared prefix n-grams with a second place, and a pivot for each n-gram: one of its sets, chosen by hash.
-
-    A prefix n-gram that no other prefix has can still stand behind the prefix of a set whose prefix ends earlier.
-    It is in no overlap with sets whose prefix ends at the same n-gram or later. ``late`` is the place with all such
-    n-grams counted before the shared ones, and holds against those sets only. Of an n-gram's sets, those go that
-    are too late against all that end later and have no set before them that is not.
-    """
-    own = Window.partitionBy("set")
-    size = F.expr(f"n - ceil(n * {like.percent} / 100) + 1")
-    shared = shared.withColumn(
-        "late", (size - F.count("*").over(own) + F.row_number().over(own.orderBy("place")) - 1).cast("int"))
-    able = F.expr(f"(n - late) * 100 >= n * {like.percent}")
-    end = F.struct("last", "set")
-    pivots = shared.groupBy("gram").agg(
-        F.min(F.when(able, F.struct(F.xxhash64("set", "gram").alias("hash"), "set", "n", "place", "late", "last"))).alias("pivot"),
-        F.min(F.when(able, end)).alias("low"), F.max(end).alias("high")).where("high > low")
-    (shared.join(pivots, "gram").where(end >= F.col("low")).drop("low", "high")
-     .withColumn("pivot", F.col("pivot").dropFields("hash")).write.parquet(f"{folder}/tightened"))
-    return shared.sparkSession.read.parquet(f"{folder}/tightened")
+                gram, own, n, place = map(np.concatenate, rows)
+                yield pa.RecordBatch.from_arrays([pa.array(as_long(gram)), pa.array(as_long(own)), pa.array(n), pa.array(place)],
+                                                 ["gram", "set", "n", "place"])
+
+    # Copies of one set stand side by side, so that its first or last row has the other sets next to it.
+    by_size = Window.partitionBy("gram").orderBy("n", "set")
+    near = [F.lag(F.struct("n", "set")).over(by_size), F.lead(F.struct("n", "set")).over(by_size)]
+    rows = docs.select("text").mapInArrow(run, "gram long, set long, n int, place int")
+    alone = rows.withColumn("near", F.array(*near)).where(
+        f"exists(near, x -> x.set <> set and least(x.n, n) * 100 >= greatest(x.n, n) * {like.percent})").drop("near")
+    alone.write.parquet(f"{folder}/shared")
+    sketches = described.where("n > 0").groupBy("set").agg(F.first("sketch").alias("sketch"))
+    (docs.sparkSession.read.parquet(f"{folder}/shared").dropDuplicates(["gram", "set"]).join(sketches, "set")
+     .write.parquet(f"{folder}/prefixes"))
+    return docs.sparkSession.read.parquet(f"{folder}/prefixes")
 
 
 def _may_link(like: Similarity, a: str, b: str) -> str:
-    """SQL test by length and by the places of the first shared n-gram."""
-    left = [f"{x}.n - if({x}.last <= {y}.last, {x}.late, {x}.place)" for x, y in ((a, b), (b, a))]
+    """SQL test by length, by the places of a shared prefix n-gram, and by the bits in which the sketches differ."""
+    both = f"({a}.n + {b}.n)"
+    bits = " + ".join(f"bit_count({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range((1 << SKETCH_BITS) // 64))
     return (f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {like.percent} and "
-            f"least({left[0]}, {left[1]}) * {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
+            f"least({a}.n - {a}.place, {b}.n - {b}.place) * {100 + like.percent} >= {both} * {like.percent} and "
+            f"({bits}) * {100 + like.percent} <= {both} * {100 - like.percent}")
 
 
-def _chosen_sets(docs: DataFrame, described: DataFrame, chosen: DataFrame, like: Similarity, column: str, path: str) -> DataFrame:
-    """set, n and ``column`` of each set in ``chosen``: its n-grams (grams), or how many lie in each hash range (ranges).
+def _full_sets(docs: DataFrame, described: DataFrame, chosen: DataFrame, like: Similarity, path: str) -> DataFrame:
+    """set, n and all n-grams of each set in ``chosen``; a set may come twice.
 
     Only the first document of such a set is read again, found by a bitmap of document ids.
     """
     wanted = described.join(chosen.select("set").distinct(), "set", "left_semi")
     bitmap = hash_bitmap(wanted.groupBy("set").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")).select("doc_id"))
-    item, sql = (pa.int64(), "bigint") if column == "grams" else (pa.int32(), "int")
-
-    def from_sets(sets: list[np.ndarray]) -> pa.RecordBatch:
-        ids = np.array([set_id(g) for g in sets], dtype=np.uint64)
-        values = [as_long(g) if column == "grams" else np.bincount(g >> np.uint64(57), minlength=RANGES) for g in sets]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(as_long(ids)), pa.array([len(g) for g in sets], pa.int64()), pa.array(values, pa.list_(item))],
-            ["set", "n", column])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = in_bitmap(bitmap, batch["doc_id"].fill_null(0).to_numpy().view(np.uint64))
             for _, sets in _sets([batch.filter(pa.array(asked))], like.words):
-                yield from_sets(sets)
-
-    docs.select("doc_id", "text").mapInArrow(run, f"set long, n long, {column} array<{sql}>").write.parquet(path)
-    return docs.sparkSession.read.parquet(path).dropDuplicates(["set"])
+                ids = np.array([set_id(g) for g in sets], dtype=np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(as_long(ids)), pa.array([len(g) for g in sets], pa.int64()), pa.array(map(as_long, sets), pa.list_(pa.int64()))],
+                    ["set", "n", "grams"])
 
-
-def _suffix_filter(like: Similarity, a: str, b: str) -> str:
-    """SQL test by the counts of n-grams in hash ranges, whose smaller ones bound the overlap."""
-    return (f"aggregate(zip_with({a}.ranges, {b}.ranges, (i, j) -> least(i, j)), 0, (s, i) -> s + i) "
-            f"* {100 + like.percent} >= ({a}.n + {b}.n) * {like.percent}")
+    docs.select("doc_id", "text").mapInArrow(run, "set long, n long, grams array<long>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) that are similar enough, each compared once; ``grams`` has the n-grams of their sets."""
+    """The pairs (a, b) that are similar enough; ``grams`` has the n-grams of their sets."""
     return (pairs.join(grams.toDF("a", "n_a", "grams_a"), "a").join(grams.toDF("b", "n_b", "grams_b"), "b")
             .where(f"size(array_intersect(grams_a, grams_b)) * {100 + like.percent} >= (n_a + n_b) * {like.percent}")
             .select("a", "b"))
@@ -219,36 +200,27 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity()) -> DataF
     spark = docs.sparkSession
     folder = new_work_dir(spark, "jaccard")
     described, counts = _describe(docs, like, folder)
-    shared = _tightened(_shared_prefixes(docs, like, counts, folder), like, folder)
-    ranges = _chosen_sets(docs, described, shared, like, "ranges", f"{folder}/ranges")
-
-    def write_links(step: int, pairs: DataFrame) -> DataFrame:
-        """Verify ``pairs`` on the full sets of what the filters left, and return them."""
+    prefixes = _shared_prefixes(docs, described, like, counts, folder)
+    groups = spark.createDataFrame([], "id long, component long")
+    for step in range(PIVOT_ROUNDS + 1):
+        rows = (prefixes.join(groups, F.col("set") == F.col("id"), "left")
+                .select("gram", F.struct("set", "n", "place", "sketch", F.coalesce("component", "set").alias("part")).alias("x")))
+        if step < PIVOT_ROUNDS:
+            others = rows.groupBy("gram").agg(F.min_by("x", F.struct("x.place", F.xxhash64("x.set", "gram", F.lit(step)))).alias("y"))
+        else:
+            others = rows.withColumnRenamed("x", "y")
+            mixed = rows.groupBy("gram").agg(F.min("x.part").alias("low"), F.max("x.part").alias("high")).where("low <> high")
+            rows = rows.join(mixed, "gram", "left_semi")
+        pairs = (rows.join(others, "gram").where("x.part <> y.part" + ("" if step < PIVOT_ROUNDS else " and x.set > y.set"))
+                 .where(_may_link(like, "x", "y"))
+                 .select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct())
+        if step:
+            pairs = pairs.join(spark.read.parquet(f"{folder}/pairs"), ["a", "b"], "left_anti")
         pairs.write.parquet(f"{folder}/pairs/step={step}")
         pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set"))
-        grams = _chosen_sets(docs, described, ends, like, "grams", f"{folder}/grams/step={step}")
-        _verified(pairs, grams, like).write.parquet(f"{folder}/links/step={step}")
-        return pairs
-
-    to_pivot = (shared.where("pivot.set <> set").withColumn("own", F.struct("n", "place", "late", "last"))
-                .where(_may_link(like, "own", "pivot"))
-                .select(F.greatest("set", "pivot.set").alias("a"), F.least("set", "pivot.set").alias("b")).distinct()
-                .join(ranges.alias("x"), F.expr("a = x.set"))
-                .join(ranges.alias("y"), F.expr("b = y.set and " + _suffix_filter(like, "x", "y"))).select("a", "b"))
-    to_pivot = write_links(1, to_pivot)
-    groups = connected_components(spark.read.parquet(f"{folder}/links/step=1"))
-    rows = (shared.drop("pivot").join(groups, F.col("set") == F.col("id"), "left")
-            .select("gram", "set", "n", "place", "late", "last", F.coalesce("component", "set").alias("part")))
-    mixed = rows.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    rows = rows.join(mixed, "gram", "left_semi").join(ranges.drop("n"), "set")
-    rest = (rows.alias("x").join(rows.alias("y"), F.expr(
-        "x.gram = y.gram and x.set > y.set and x.part <> y.part and "
-        + _may_link(like, "x", "y") + " and " + _suffix_filter(like, "x", "y")))
-            .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-            .join(to_pivot, ["a", "b"], "left_anti"))
-    write_links(2, rest)
-    groups = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
+        _verified(pairs, _full_sets(docs, described, ends, like, f"{folder}/sets/{step}"), like).write.parquet(f"{folder}/links/step={step}")
+        groups = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     parts = (described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"))
              .join(groups, F.col("set") == F.col("id"), "left")
              .select("set", "first_doc", F.coalesce("component", "set").alias("part")))
