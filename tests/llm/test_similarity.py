@@ -180,3 +180,11 @@ def test_pairs_grow_with_the_number_of_near_copies(spark, monkeypatch):
         assert got == shingles_and_groups(texts)[1]
         totals.append(sum(counted))
     assert totals[1] < 3 * totals[0], totals
+
+
+def test_the_sample_has_a_bound_on_its_characters(spark):
+    docs = spark.createDataFrame([(i, f"{'awful ' * (i % 2)}some ordinary words {i} " + "more " * 5000 * (i == 7)) for i in range(60)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    fit_toxicity(docs, labels, most_chars=2000)
+    assert fit_toxicity(docs, labels, most_chars=10).weights == ()

@@ -1,11 +1,10 @@
 """Score texts for toxicity by how much better a toxic dictionary compresses them than an ordinary one.
 
-The ordinary zstandard dictionary is trained on windows of ordinary texts. The
-toxic one has the same start, so that everyday text costs the same with both,
-and then the words that toxic texts share and ordinary texts lack. Each window
-of a few words is compressed with both; windows that the toxic dictionary makes
-shorter speak for toxicity. A logistic fit turns the largest savings of a text
-into a score between 0 and 1.
+Both are zstandard dictionaries. The ordinary one is trained on ordinary texts, the toxic one on what is left of
+toxic texts without the words that ordinary texts have too or that few toxic texts share. It follows a copy of the
+ordinary one, so that everyday text costs the same with both. Windows that it makes shorter speak for toxicity. A
+logistic fit turns the largest savings of a text into a score between 0 and 1; it learns from savings by
+dictionaries that were trained on other texts.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import text_udf
@@ -26,7 +25,8 @@ from tripflow.llm.batches import text_udf
 WORDS = re.compile(r"\w+")
 WINDOW = 6
 TOP = 3
-DICTIONARY_BYTES = 16_384
+# A reference into a dictionary costs more the further back it reaches, so the toxic one is short.
+DICTIONARY_BYTES, TOXIC_BYTES = 16_384, 1024
 
 
 def windows(text: str) -> list[bytes]:
@@ -69,6 +69,25 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
+def _dictionary(samples: list[bytes], size: int) -> bytes:
+    try:
+        return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
+    except zstandard.ZstdError:  # too little text to train on: the plain text is a dictionary too
+        return b"".join(samples)[-size:].ljust(8)
+
+
+def _train(toxic: list[str], ordinary: list[str], share: float) -> ToxicityModel:
+    everyday = {w for t in ordinary for w in WORDS.findall(t.lower())}
+    found = Counter(w for t in toxic for w in set(WORDS.findall(t.lower())) - everyday)
+    typical = {w for w, n in found.items() if n >= max(min(2, len(toxic)), share * len(toxic))}
+    start = _dictionary([w for t in ordinary[: len(toxic)] for w in windows(t)], DICTIONARY_BYTES)
+    marked = [" ".join(w for w in WORDS.findall(t.lower()) if w in typical) for t in toxic]
+    trained = _dictionary([w for t in marked for w in windows(t)], TOXIC_BYTES)
+    # The trainer leaves some words out. All follow once more, the most frequent last, where references are cheapest.
+    words = sorted(typical, key=lambda w: (found[w], w))
+    return ToxicityModel(start, start + trained + f" {' '.join(words)} ".encode())
+
+
 def fit_texts(toxic: list[str], ordinary: list[str], share: float = 0.02, odds: float | None = None) -> ToxicityModel:
     """Train on toxic and ordinary texts. ``share`` of the toxic texts must have a word for it to count as theirs.
 
@@ -77,41 +96,42 @@ def fit_texts(toxic: list[str], ordinary: list[str], share: float = 0.02, odds:
     toxic, ordinary = list(dict.fromkeys(toxic)), list(dict.fromkeys(ordinary))
     if not toxic or not ordinary:
         return ToxicityModel()
-    everyday = {w for t in ordinary for w in WORDS.findall(t.lower())}
-    found = Counter(w for t in toxic for w in set(WORDS.findall(t.lower())) - everyday)
-    common = [w for w, n in found.items() if n >= max(min(2, len(toxic)), share * len(toxic))]
-    samples = [w for t in ordinary[: len(toxic)] for w in windows(t)]
-    try:
-        start = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=32, d=6).as_bytes()
-    except zstandard.ZstdError:  # too little text to train on: the plain text is a dictionary too
-        start = b"".join(samples)[-DICTIONARY_BYTES:].ljust(8)
-    # The end of a dictionary is the cheapest to refer to.
-    common.sort(key=lambda w: (found[w], w))
-    model = ToxicityModel(start, start + f" {' '.join(common)} ".encode())
-    x = np.array([savings(model, t) for t in toxic + ordinary])
-    weights = _logistic(x, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
+    x, y = [], []
+    for half in (0, 1):
+        model = _train(toxic[half::2], ordinary[half::2], share)
+        for texts, label in ((toxic[1 - half :: 2], 1.0), (ordinary[1 - half :: 2], 0.0)):
+            x += [savings(model, t) for t in texts]
+            y += [label] * len(texts)
+    weights = _logistic(np.array(x), np.array(y))
     if odds:
         weights[0] += np.log(odds * len(ordinary) / len(toxic))
+    model = _train(toxic, ordinary, share)
     return ToxicityModel(model.ordinary, model.toxic, tuple(weights.tolist()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, most_chars: int = 40_000_000) -> ToxicityModel:
     """Train on at most ``most`` labelled documents, chosen by a hash of their id; up to half of them are toxic ones.
 
     The scores hold for the mixture of all labels. ``docs`` has doc_id and text; ``labels`` has doc_id and toxic
     (0 or 1). Labels without a document or without a value are left out; a document that has both labels counts
-    as toxic.
+    as toxic. Toxic and ordinary texts have at most half of ``most_chars`` characters each, and no text more than
+    a twentieth of that.
     """
+    half = most_chars // 2
+    texts = docs.where(F.length("text") <= half // 20)
     labelled = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-                .join(docs.where("text is not null").select("doc_id").distinct(), "doc_id", "left_semi"))
+                .join(texts.select("doc_id").distinct(), "doc_id", "left_semi"))
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not counts.get(1) or not counts.get(0):
         return ToxicityModel()
     bad = min(counts[1], max(most // 2, most - counts[0]))
     chosen = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
               for label, n in ((1, bad), (0, most - bad))]
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = (texts.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+            .withColumn("so_far", so_far).where(F.col("so_far") <= half).collect())
+    rows.sort(key=lambda r: r["so_far"])
     return fit_texts([r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0],
                      odds=counts[1] / counts[0])
 
