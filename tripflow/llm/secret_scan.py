@@ -137,8 +137,3 @@ def redactor(rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]") -> Callabl
         return out
 
     return text_udf(clean, pa.string(), "string")
-
-
-def span_digest(spans: list[str]) -> str:
-    """Lowercase hex SHA-256 of comma-joined spans."""
-    return hashlib.sha256(",".join(spans).encode()).hexdigest()
