@@ -28,7 +28,7 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main me
 table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold the article, and those whose content is not text of the page.
-SIDE_TAGS = frozenset("nav footer aside form menu dialog button select head noscript template iframe object svg canvas".split())
+SIDE_TAGS = frozenset("nav footer aside menu dialog button select head noscript template iframe object svg canvas".split())
 RAW_TAGS = frozenset("script style textarea title xmp".split())
 MAIN_TAGS = frozenset(("article", "main"))
 # Words in class, id or role that name menus, notices, adverts, comments and the like.
@@ -38,8 +38,14 @@ complementary footer contentinfo header masthead comment comments commentlist di
 sharing social related recommended recommendations newsletter subscribe subscription signup login search widget toolbar
 pagination pager copyright legal disclaimer form""".split())
 
-# Side words for what readers write, which can be longer than the article.
-TALK_WORDS = frozenset("comment comments commentlist disqus reply replies respond discussion".split())
+# Side words for what readers write, adverts and notices, which can be longer than the article. The others also name
+# layouts that can hold it, as does any name that starts with one of these.
+NEVER_MAIN = frozenset("""comment comments commentlist disqus reply replies respond discussion ad ads advert adverts advertisement
+advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert popup newsletter subscribe
+subscription copyright legal disclaimer""".split())
+LAYOUT_STARTS = frozenset("has no with without is not js layout page site theme".split())
+# Elements that can hold a sentence which is a link.
+SENTENCE_TAGS = frozenset("p blockquote".split())
 # Elements whose end tag may be left out: a start tag of the same group ends them, and a paragraph ends before these blocks.
 GROUPS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
 ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form
@@ -48,11 +54,14 @@ h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 SCOPES = {"table": ("p", "li", "dd", "td", "tr"), "ul": ("li",), "ol": ("li",), "menu": ("li",), "dir": ("li",), "dl": ("dd",),
           "button": ("p",), "td": ("p",), "th": ("p",), "tr": ("td",)}
 
-# A tag ends before the next "<", except within quotes of up to 4096 characters, so broken pages take linear time.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+')*+)>"""
+# A tag ends before the next "<", except within quotes. The search from one "<" stops at the next one that is outside
+# quotes as seen from there, so broken pages take linear time.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
                  r"""|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# A slash at the end of an unquoted value belongs to the value.
+SELF_CLOSED = re.compile(r"""(?:^|["'\s])/$""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -65,6 +74,7 @@ class Block:
     side: bool
     main: bool
     named: int
+    sentence: bool = False
 
 
 @dataclass
@@ -72,15 +82,16 @@ class Named:
     """An element with a side word in its class, id or role, and the next such element around it."""
 
     outer: int
-    talk: bool
+    never_main: bool
     main: bool = False
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths in characters, the rest as shares of a block."""
+    """Lengths in characters (``sentence`` in words), the rest as shares of a block."""
 
     short: int = 80
+    sentence: int = 5
     linked: float = 0.5
     stop_words: float = 0.1
 
@@ -91,11 +102,17 @@ def _is_side(name: str, attributes: str, in_main: bool) -> bool:
     return bool(attributes) and name not in ("body", "html", "main") and HIDDEN.search(attributes) is not None
 
 
-def _side_words(name: str, attributes: str) -> set[str]:
-    if not attributes or name in ("body", "html", "main"):
-        return set()
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return {part.lower() for part in NAME_PARTS.findall(named)} & SIDE_WORDS
+def _side_words(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element has a side word, and one that no layout has."""
+    if name in ("body", "html", "main"):
+        return False, False
+    found = strict = False
+    for values in NAMES.findall(attributes):
+        for value in "".join(values).split():
+            parts = [part.lower() for part in NAME_PARTS.findall(value)]
+            found |= not SIDE_WORDS.isdisjoint(parts)
+            strict |= not NEVER_MAIN.isdisjoint(parts) and parts[0] not in LAYOUT_STARTS
+    return found or name == "form", strict
 
 
 def page_blocks(page: str) -> tuple[list[Block], list[Named]]:
@@ -115,7 +132,8 @@ def page_blocks(page: str) -> tuple[list[Block], list[Named]]:
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(words).split()):
-            blocks.append(Block(text, linked, *(stack[-1] if stack else outside)[1:4]))
+            inner = next((one[0] for one in reversed(stack) if one[0] in BLOCK_TAGS), "") if linked else ""
+            blocks.append(Block(text, linked, *(stack[-1] if stack else outside)[1:4], inner in SENTENCE_TAGS))
         words.clear()
         linked = 0
 
@@ -154,11 +172,12 @@ def page_blocks(page: str) -> tuple[list[Block], list[Named]]:
         if name in RAW_TAGS:
             end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in VOID_TAGS and not attributes.endswith("/"):
+        elif name not in VOID_TAGS and not SELF_CLOSED.search(attributes):
             _, side, main, around, near = stack[-1] if stack else outside
             main = main or name in MAIN_TAGS
-            if words_found := _side_words(name, attributes):
-                named.append(Named(around, bool(words_found & TALK_WORDS)))
+            is_named, never_main = _side_words(name, attributes)
+            if is_named:
+                named.append(Named(around, never_main))
                 around = len(named) - 1
             if name == "main":
                 named[around].main = True
@@ -175,20 +194,22 @@ def page_blocks(page: str) -> tuple[list[Block], list[Named]]:
 
 def judge(block: Block, rules: BlockRules) -> bool | None:
     """First pass: True for article text, False for other text, None if the block alone does not tell."""
-    if block.linked > rules.linked * len(block.text):
+    linked = block.linked > rules.linked * len(block.text)
+    if linked and not (block.main and block.sentence):
         return False
-    if len(block.text) < rules.short:
+    if len(block.text) < rules.short and not linked:
         return None
     words = re.findall(r"\w+", block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words)
-    return True if stops >= rules.stop_words * max(1, len(words)) else None
+    is_text = sum(w in STOP_WORDS for w in words) >= rules.stop_words * max(1, len(words))
+    # A linked paragraph of an article is part of it if it reads as a sentence.
+    return is_text and len(words) >= rules.sentence if linked else is_text or None
 
 
 def _left_out(judged: list[tuple[Block, bool | None]], named: list[Named]) -> list[bool]:
     """Which elements with side words are side matter.
 
     One that holds the page's main element or most of its text is not, as its name tells of its layout. Readers'
-    words can be most of the text, so they are side matter unless there is no other.
+    words, adverts and notices can be most of the text, so they are side matter unless there is no other.
     """
     size = [0] * len(named)
     for block, label in judged:
@@ -199,7 +220,7 @@ def _left_out(judged: list[tuple[Block, bool | None]], named: list[Named]) -> li
     out = [False]
     for one, inside in zip(named[1:], size[1:], strict=True):
         rest = size[0] - inside
-        out.append(out[one.outer] or not (one.main or inside > 0 and (rest == 0 if one.talk else inside > rest)))
+        out.append(out[one.outer] or not (one.main or inside > 0 and (rest == 0 if one.never_main else inside > rest)))
     return out
 
 
