@@ -10,6 +10,7 @@ precedes, an instance as good as its best pattern.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +30,12 @@ PATTERNS = {
 # What a text must have for a pattern to be tried.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 KINDS = [*PATTERNS, "other"]
-# Words that may be identifiers: five characters or more that start or end in a digit.
-LOOSE = r"(?<![^\s(\"':=#])(?:[0-9][0-9A-Za-z/-]{3,38}[0-9A-Za-z]|[A-Za-z][0-9A-Za-z/-]{3,38}[0-9])(?![^\s.,;:!?)\"'])"
-CONTEXT_CHARS = 80
+# Words that may be identifiers: five characters or more with a digit, or groups of digits between blanks.
+LOOSE = (r"(?<![^\s(\"':=#])(?=[A-Za-z/_.-]*+[0-9])(?:[0-9]{2,}+(?:\x20[0-9]{2,}+)++|[0-9A-Za-z][0-9A-Za-z/_.-]{3,}(?<=[0-9A-Za-z]))"
+         r"(?![^\s.,;:!?)\"'])")
+BLOT = "\u0001"
+# Matches of one text whose places are added up at once.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -43,22 +47,45 @@ class Bootstrap:
     rounds: int = 3
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once, also where ``body`` names it within a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sums_before(numbers: Column) -> Column:
+    """For an array of numbers, the sum before each and the sum of all; work grows in proportion to the array.
+
+    Sums run within blocks of ``BLOCK`` numbers and then over the blocks, so only short arrays are copied.
+    """
+    none = F.array(F.lit(0))
+
+    def running(values: Column) -> Column:
+        return F.aggregate(values, none, lambda so_far, x: F.concat(so_far, F.array(F.element_at(so_far, -1) + x)))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / BLOCK).cast("int")),
+                         lambda i: running(F.slice(numbers, i * BLOCK + 1, BLOCK)))
+    return _let(blocks, lambda inner: _let(
+        running(F.transform(inner, lambda sums: F.element_at(sums, -1))),
+        lambda outer: F.flatten(F.transform(inner, lambda sums, i: F.transform(
+            F.slice(sums, 1, F.lit(BLOCK)), lambda x: x + outer[i])))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value, before) for the leftmost matches, in code points from 0.
+    """Array of (start, end, value, context) for the leftmost matches, in code points from 0.
 
     ``split`` gives the text between the matches, so lengths add up to places.
     """
-    regex = F.lit(pattern)
-    return F.aggregate(
-        F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap")),
-        F.expr("named_struct('at', 0, 'found', cast(array() as array<struct<start:int,end:int,value:string,before:string>>))"),
-        lambda state, x: F.when(x["value"].isNull(), state).otherwise(F.struct(
-            (state["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-            F.concat(state["found"], F.array(F.struct(
-                (state["at"] + F.length(x["gap"])).alias("start"),
-                (state["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before")))).alias("found"))),
-        lambda state: state["found"])
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
+
+    def found(both: Column) -> Column:
+        sizes = F.zip_with(both["value"], both["gap"], lambda value, gap: F.coalesce(F.length(value), F.lit(0)) + F.length(gap))
+        return _let(_sums_before(sizes), lambda sums: F.transform(both["value"], lambda value, i: _let(
+            sums[i] + F.length(both["gap"][i]), lambda start: F.struct(
+                start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                _context(both["gap"][i]).alias("context")))))
+
+    return _let(F.struct(values.alias("value"), gaps.alias("gap")), found)
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -72,25 +99,42 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """Array of (start, kind number, end, value, before) of the valid matches of one kind."""
+def _may_have(text: Column, kind: str) -> Column:
     present = text.contains(NEEDS[kind]) if NEEDS[kind] else F.lit(True)
-    if kind != "email":
-        present &= text.rlike("[0-9]")
+    return present if kind == "email" else present & text.rlike("[0-9]")
+
+
+def _without(text: Column, kind: str) -> Column:
+    """The text with the valid matches of one kind blotted out, each letter by a mark."""
+
+    def without(text: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+        rest = F.zip_with(F.split(text, PATTERNS[kind], -1), values, lambda gap, value: F.concat(gap, F.when(
+            value.isNull(), "").when(_is_valid(kind, value), F.repeat(F.lit(BLOT), F.length(value))).otherwise(value)))
+        return F.when(_may_have(text, kind), F.array_join(rest, "")).otherwise(text)
+
+    return _let(text, without)
+
+
+def _spans(text: Column, kind: str) -> Column:
+    """Array of (start, kind number, end, value, context) of the valid matches of one kind."""
     number = KINDS.index(kind)
     found = F.filter(_matches(text, PATTERNS[kind]), lambda x: _is_valid(kind, x["value"]))
     shaped = F.transform(found, lambda x: F.struct(
-        x["start"], F.lit(number).alias("kind"), x["end"], x["value"], x["before"]))
-    return F.when(present, shaped).otherwise(_no_spans())
+        x["start"], F.lit(number).alias("kind"), x["end"], x["value"], x["context"]))
+    return F.when(_may_have(text, kind), shaped).otherwise(_no_spans())
 
 
 def _no_spans() -> Column:
-    return F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,before:string>>)")
+    return F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,context:string>>)")
 
 
-def _pattern(before: Column) -> Column:
-    """The last two words before an identifier, lowered and without the marks between them and it."""
-    return F.lower(F.regexp_extract(before, r"([\p{L}]+[^\p{L}]{1,3}[\p{L}]+)[^\p{L}]{0,3}$", 1))
+def _context(gap: Column) -> Column:
+    """The last two words before an identifier, lowered and without the marks between them and it.
+
+    The text is read backwards, so that a long one is not searched from each of its letters.
+    """
+    return F.lower(F.reverse(F.regexp_extract(F.reverse(gap), r"^[^\p{L}]{0,3}+(\p{L}++[^\p{L}]{1,3}+\p{L}++)", 1)))
 
 
 def _good_patterns(seen: DataFrame, rules: Bootstrap) -> DataFrame:
@@ -121,15 +165,17 @@ def personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFrame:
     folder = new_work_dir(spark, "personal")
     text = F.coalesce("text", F.lit(""))
     found = F.array_sort(F.concat(*[_spans(text, kind) for kind in PATTERNS]))
-    loose = F.when(text.rlike("[0-9]"), _matches(text, LOOSE))
+    unknown = text
+    for kind in PATTERNS:
+        unknown = _without(unknown, kind)
+    loose = F.when(text.rlike("[0-9]"), _let(unknown, lambda rest: _matches(rest, LOOSE)))
     (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("base"), loose.alias("loose"))
      .write.parquet(f"{folder}/found"))
     rows = spark.read.parquet(f"{folder}/found")
     known = rows.select(F.explode("base").alias("x")).select(
-        _pattern(F.col("x.before")).alias("pattern"), F.col("x.value").alias("value"), F.lit(1).alias("known"))
-    free = F.expr("filter(loose, l -> not exists(base, b -> b.start < l.end and l.start < b.end))")
-    other = rows.where("size(loose) > 0").select("row", F.explode(free).alias("x")).select(
-        "row", _pattern(F.col("x.before")).alias("pattern"), F.col("x.value").alias("value"), "x.start", "x.end")
+        F.col("x.context").alias("pattern"), F.col("x.value").alias("value"), F.lit(1).alias("known"))
+    other = rows.where("size(loose) > 0").select("row", F.explode("loose").alias("x")).select(
+        "row", F.col("x.context").alias("pattern"), F.col("x.value").alias("value"), "x.start", "x.end")
     seen = known.union(other.select("pattern", "value", F.lit(0)))
     more = (other.join(_good_patterns(seen, rules), "pattern", "left_semi")
             .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("other")).alias("kind"), "end")).alias("more")))
