@@ -71,3 +71,12 @@ def test_token_files_of_no_documents(spark, scratch_dir, tokenizer_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), f"{scratch_dir}/none", end_id=2)
     assert read_token_files(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_every_character_is_cut_as_the_library_does(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), WordTokenizer(path)
+    library.no_truncation()
+    for start in range(0, 0x20000, 4096):
+        text = " ".join(f"a{chr(c)}b" for c in range(start, start + 4096) if not 0xD800 <= c < 0xE000)
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids, hex(start)

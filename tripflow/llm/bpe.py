@@ -17,11 +17,13 @@ from __future__ import annotations
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
+from tokenizers import Tokenizer
 
 from tripflow.llm.batches import text_udf
 
@@ -176,9 +178,9 @@ class WordTokenizer:
         self.inner = np.array([self.vocab[c] for c in letters], dtype=np.int64)
         self.final = np.array([self.vocab[c + self.suffix] for c in letters], dtype=np.int64)
         self.table = MergeTable(self.merges)
+        self.library = Tokenizer.from_file(path)
         self.known_pieces: dict[str, list[int]] = {}
-        self.known_words: dict[str, str] = {}
-        self.known_decoded: dict[str, str] = {}
+        self.known_words: dict[str, tuple[str, str]] = {}
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each piece; no piece is empty."""
@@ -215,12 +217,17 @@ class WordTokenizer:
             elif part:
                 # Each character is lowered by itself, so a final capital sigma has no special form.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                out += self.pieces.findall(plain)
+                if plain.isprintable() or all(unicodedata.category(c) != "Cn" for c in plain):
+                    out += self.pieces.findall(plain)
+                else:
+                    # Characters newer than Python's tables are lowered and cut by the library's.
+                    plain = self.library.normalizer.normalize_str(part)
+                    out += [plain[slice(*place)] for _, place in self.library.pre_tokenizer.pre_tokenize_str(plain)]
         return out
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; pieces met before are looked up."""
-        cut, known = [self.cut_word(w) for w in words], self.known_pieces
+        cut, known = list(map(self.cut_word, words)), self.known_pieces
         if len(known) >= CACHE_SIZE:
             known.clear()
         new = list({p for parts in cut for p in parts if isinstance(p, str)}.difference(known))
@@ -236,19 +243,18 @@ class WordTokenizer:
 
     def encode_and_decode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """For each text the number of ids, the ids as text, and the decoded text; both texts are joined by blanks."""
-        known, decoded = self.known_words, self.known_decoded
+        known = self.known_words
         if len(known) >= CACHE_SIZE:
             known.clear()
-            decoded.clear()
-        new = list({word for text in texts for word in text.split(" ")}.difference(known))
+        cut = [text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(known))
         coded = self.encode_words(new)
-        known.update(zip(new, [" ".join(map(str, ids)) for ids in coded], strict=True))
-        decoded.update(zip(new, map(self.decode, coded), strict=True))
+        known.update(zip(new, zip([" ".join(map(str, ids)) for ids in coded], map(self.decode, coded), strict=True), strict=True))
         out = []
-        for text in texts:
-            words = text.split(" ")
-            ids = " ".join(filter(None, map(known.__getitem__, words)))
-            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join(filter(None, map(decoded.__getitem__, words)))))
+        for words in cut:
+            ids, decoded = zip(*map(known.__getitem__, words), strict=True)
+            ids = " ".join(filter(None, ids))
+            out.append((ids.count(" ") + 1 if ids else 0, ids, " ".join(filter(None, decoded))))
         return out
 
 
