@@ -391,6 +391,40 @@ def sampled_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return sampled_monthly_counts(enriched(spark, data_dir), fraction=0.01)
 
 
+# ---------------------------------------------------------------- cube, drift, areas and report versions
+
+
+def trip_metrics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report measures at every level of business, month, pickup borough and period."""
+    return reports.trip_metrics_cube(enriched(spark, data_dir))
+
+
+def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trip column's values shift from one month to the next, to notice a changed source."""
+    from tripflow.operators.drift import monthly_drift as drift
+
+    return drift(enriched(spark, data_dir), new_work_dir(spark, "monthly_drift"))
+
+
+def travel_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones grouped into areas that keep most trips inside, to compare with the official boroughs."""
+    from tripflow.operators.communities import communities
+
+    g = _graph(spark, data_dir)
+    areas, quality = communities(g.vertices, g.edges, new_work_dir(spark, "travel_areas"))
+    return areas.select("id", "area", F.lit(quality).alias("quality"))
+
+
+def restated_monthly_reports(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Every version of the monthly reports; ``history`` is the table of earlier runs, else a new one."""
+    from tripflow.plans.report_history import add_report_versions, report_versions
+    from tripflow.sources.tables import load_trip_files
+
+    history = history or f"{new_work_dir(spark, 'restated_monthly_reports')}/history"
+    add_report_versions(load_trip_files(spark, data_dir), load_zones(spark, data_dir), history)
+    return report_versions(spark, history)
+
+
 # ---------------------------------------------------------------- models
 
 

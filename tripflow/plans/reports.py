@@ -376,3 +376,25 @@ def corridor_trip_count(e: DataFrame, origin: str = "Brooklyn", dest: str = "Sta
 def preview(e: DataFrame, n: int = 10) -> DataFrame:
     """``n`` arbitrary enriched rows for a quick look (not a random sample)."""
     return e.select(*enriched_columns()).limit(n)
+
+
+CUBE_DIMENSIONS = ("business", "Month", "Pickup_Borough", "time_of_day")
+
+
+def trip_metrics_cube(e: DataFrame) -> DataFrame:
+    """Trips, money, mean wait and length for every subset of business, month, pickup borough and period.
+
+    ``level`` names the subset (empty for the grand total), which tells a null value from a dimension left out. The
+    trips are aggregated once at the finest level; all others come from its sums.
+    """
+    measures = {"pay": "driver_total_pay", "profit": "rideshare_profit", "wait": "request_to_pickup", "length": "trip_length"}
+    finest = e.withColumn("Month", F.month("date")).groupBy(*CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("trips"), *[x for name, c in measures.items() for x in partial_sums(F.col(c), name)],
+        *[F.count(c).alias(f"{name}_count") for name, c in measures.items()])
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
+    return finest.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("level"), F.sum("trips").alias("trip_count"), sum_of_partials("pay").alias("driver_earnings"),
+        sum_of_partials("profit").alias("platform_profits"),
+        F.try_divide(sum_of_partials("wait"), F.sum("wait_count")).alias("avg_wait"),
+        F.try_divide(sum_of_partials("length"), F.sum("length_count")).alias("avg_trip_length"),
+    ).select("level", *CUBE_DIMENSIONS, "trip_count", "driver_earnings", "platform_profits", "avg_wait", "avg_trip_length")
