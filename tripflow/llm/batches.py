@@ -27,12 +27,22 @@ def text_slices(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[str]
         yield out
 
 
-def text_udf(function: Callable[[list[str]], list], result: pa.DataType, sql_type: str) -> Callable[[Column], Column]:
-    """A column function that maps lists of texts to lists of values of the Arrow type ``result``."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(part), type=result) for part in text_slices(texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], type=result)
-
-    apply.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+def text_udf(function: Callable[[list[str]], list], result: pa.DataType, sql_type: str,
+             finish: Callable[[], None] | None = None) -> Callable[[Column], Column]:
+    """A column function that maps lists of texts to lists of values of the Arrow type ``result``.
+
+    ``finish`` runs at the end of each task, to free what the Python process would keep for later ones.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for texts in batches:
+                # Results leave in slices, so those of a large batch are never held together.
+                for part in text_slices(texts):
+                    yield pa.array(function(part), type=result)
+        finally:
+            if finish:
+                finish()
+
+    apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, sql_type)

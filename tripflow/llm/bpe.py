@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +30,7 @@ from tripflow.llm.batches import text_udf
 PLACE_BITS = 32
 NO_PAIR = 1 << 62
 # Words and pieces kept per Python process; the tables start afresh beyond that.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 200_000
 # Pieces up to this many bytes are merged together, in arrays of about so many symbols.
 SHORT = 64
 SYMBOLS = 1 << 17
@@ -178,10 +178,15 @@ class WordTokenizer:
         self.inner = np.array([self.vocab[c] for c in letters], dtype=np.int64)
         self.final = np.array([self.vocab[c + self.suffix] for c in letters], dtype=np.int64)
         self.table = MergeTable(self.merges)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.known_pieces: dict[str, list[int]] = {}
         self.known_words: dict[str, tuple[str, str]] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's own tokenizer, read only when a text has characters that call for it."""
+        return Tokenizer.from_file(self.path)
+
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each piece; no piece is empty."""
         data = [p.encode("utf-8", "replace") for p in pieces]
@@ -234,6 +239,11 @@ class WordTokenizer:
         known.update(zip(new, self.encode_pieces(new), strict=True))
         return [[i for p in parts for i in (known[p] if isinstance(p, str) else (p,))] for parts in cut]
 
+    def forget(self) -> None:
+        """Free the words and pieces met so far."""
+        self.known_words.clear()
+        self.known_pieces.clear()
+
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by blanks, as for a tokenizer file without a decoder."""
         return " ".join([self.tokens[i] for i in ids])
@@ -276,4 +286,5 @@ def encode_decode(text: Column, path: str) -> Column:
     def run(texts: list[str]) -> list:
         return [dict(zip(("n_tokens", "ids", "decoded"), coded, strict=True)) for coded in tokenizer(path).encode_and_decode(texts)]
 
-    return text_udf(run, RESULT, "struct<n_tokens:bigint,ids:string,decoded:string>")(text)
+    return text_udf(run, RESULT, "struct<n_tokens:bigint,ids:string,decoded:string>",
+                    finish=lambda: tokenizer(path).forget())(text)
