@@ -43,6 +43,7 @@ def text_udf(function: Callable[[list[str]], list], result: pa.DataType, sql_typ
         finally:
             if finish:
                 finish()
+            pa.default_memory_pool().release_unused()
 
     apply.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(apply, sql_type)
