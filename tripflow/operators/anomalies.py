@@ -36,13 +36,11 @@ def calendar(spark, first: dt.date, last: dt.date, name: str = "date") -> DataFr
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
 
 
-def daily_volume_zscores(e: DataFrame, first: dt.date, last: dt.date, threshold: float = 3.0) -> DataFrame:
-    """Trips per date of a range (0 included) with the range's mean, population sd and z-score."""
-    counts = (e.where(F.col("date").between(F.lit(first), F.lit(last))).groupBy("date")
-              .agg(F.count(F.lit(1)).alias("trip_count")))
-    days = calendar(e.sparkSession, first, last)
+def volume_zscores(counts: DataFrame, first: dt.date, last: dt.date, threshold: float = 3.0) -> DataFrame:
+    """``counts`` (date, trip_count) over every date of a range, with the range's mean, population sd and z-score."""
+    days = calendar(counts.sparkSession, first, last)
     daily = days.join(counts, "date", "left").select(
-        "date", F.coalesce("trip_count", F.lit(0).cast("long")).alias("trip_count"))
+        "date", F.coalesce("trip_count", F.lit(0).cast("long")).alias("trip_count")).checkpoint()
     # The range statistics are two numbers; they come back as literals for the per-date score.
     stats = daily.agg(F.avg("trip_count").alias("m"), F.stddev_pop("trip_count").alias("sd")).first()
     out = daily.withColumn("mean_count", F.lit(stats["m"]).cast("double")).withColumn(
@@ -52,15 +50,63 @@ def daily_volume_zscores(e: DataFrame, first: dt.date, last: dt.date, threshold:
                       F.coalesce(F.abs(z) >= F.lit(threshold), F.lit(False)).alias("is_anomaly"))
 
 
+def daily_volume_zscores(e: DataFrame, first: dt.date, last: dt.date, threshold: float = 3.0) -> DataFrame:
+    """Trips per date of a range (0 included) with the range's mean, population sd and z-score."""
+    counts = (e.where(F.col("date").between(F.lit(first), F.lit(last))).groupBy("date")
+              .agg(F.count(F.lit(1)).alias("trip_count")))
+    return volume_zscores(counts, first, last, threshold)
+
+
+VOLUME_DIMENSIONS = ("business", "Pickup_Borough", "Dropoff_Borough", "time_of_day")
+
+
+def volume_breakdown(e: DataFrame, first: dt.date, last: dt.date, threshold: float = 3.0,
+                     dimensions: Sequence[str] = VOLUME_DIMENSIONS) -> DataFrame:
+    """For each date of abnormal volume, what every value of the dimensions adds to the surplus or shortfall.
+
+    A value that occurs anywhere in the range has a row for every such date, with 0 trips if it has none there; null
+    is a value. For each date and dimension the differences add up to the day's trips minus the mean. The trips are
+    read once, into counts by date and all dimensions.
+    """
+    counts = (e.where(F.col("date").between(F.lit(first), F.lit(last))).groupBy("date", *dimensions)
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    scores = volume_zscores(counts.groupBy("date").agg(F.sum("n").alias("trip_count")), first, last, threshold)
+    # At most one date for each day of the range.
+    flagged = [row["date"] for row in scores.where("is_anomaly").select("date").collect()]
+    cells = counts.select("date", "n", F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])).alias("c"))
+    per_day = cells.groupBy("date", "c.dimension", "c.value").agg(F.sum("n").alias("n"))
+    on_flagged = F.when(F.col("date").isin(flagged), F.struct("date", "n"))
+    values = per_day.groupBy("dimension", "value").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(on_flagged)).alias("by_date"))
+    dates = F.array(*[F.lit(d) for d in flagged]).cast("array<date>")
+    every = values.select("dimension", "value", "total", "by_date", F.explode(dates).alias("date"))
+    found = every.withColumns({
+        "trip_count": F.coalesce(F.try_element_at("by_date", F.col("date")), F.lit(0).cast("long")),
+        "mean_count": F.col("total") / F.lit(float((last - first).days + 1))})
+    return found.select("date", "dimension", "value", "trip_count", "mean_count",
+                        (F.col("trip_count") - F.col("mean_count")).alias("difference"))
+
+
+def zone_day_counts(e: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Trips per pickup zone and date of a range, for pairs with trips."""
+    return (e.where(F.col("date").between(F.lit(first), F.lit(last)))
+            .groupBy("pickup_location", "date").agg(F.count(F.lit(1)).alias("trip_count")))
+
+
 def zone_day_spikes(e: DataFrame, first: dt.date, last: dt.date, k: float = 3.0) -> DataFrame:
-    """Pickup zone and date pairs whose trips exceed the zone's daily mean + k population sd.
+    """Pickup zone and date pairs whose trips exceed the zone's daily mean + k population sd."""
+    return spikes_of_counts(zone_day_counts(e, first, last), first, last, k)
+
+
+def spikes_of_counts(counts: DataFrame, first: dt.date, last: dt.date, k: float = 3.0) -> DataFrame:
+    """The rows of ``counts`` (pickup_location, date, trip_count) above the zone's daily mean + k population sd.
 
     Days without trips count as 0 in the zone's statistics; they come from
     the range length, so only zone-days with trips are ever materialised.
     """
     n_days = (last - first).days + 1
-    counts = (e.where(F.col("date").between(F.lit(first), F.lit(last)))
-              .groupBy("pickup_location", "date").agg(F.count(F.lit(1)).alias("trip_count")))
+    counts = counts.checkpoint()
     per_zone = counts.groupBy("pickup_location").agg(
         F.sum("trip_count").alias("_s"), F.sum(F.col("trip_count") * F.col("trip_count")).alias("_ss"))
     mean = F.col("_s") / F.lit(float(n_days))

@@ -16,9 +16,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tripflow.operators import graph
 from tripflow.plans import reports
 from tripflow.plans.context import enriched, new_work_dir
-from tripflow.schema import MAIN_MONTHS
+from tripflow.schema import MAIN_MONTHS, PERIODS
 from tripflow.sources.reports import read_report, write_report
-from tripflow.sources.tables import load_trips, load_zones
+from tripflow.sources.tables import load_trips, load_zones, read_table
 
 # ---------------------------------------------------------------- loading
 
@@ -38,6 +38,15 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched(spark, data_dir)
 
 
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with uniform labels and zone ids, each once; trips without a known zone go to a quarantine beside them."""
+    from tripflow.operators.cleaning import read_clean_trips, write_clean_trips
+
+    folder = new_work_dir(spark, "clean_trips")
+    write_clean_trips(read_table(spark, data_dir, "trips"), load_zones(spark, data_dir), folder)
+    return read_clean_trips(spark, folder)
+
+
 def enriched_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.enriched_trip_count(enriched(spark, data_dir))
 
@@ -198,6 +207,11 @@ def evening_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.period_trips_by_borough(enriched(spark, data_dir), "evening")
 
 
+def period_trips_by_borough(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
+    """Trips per pickup borough in one period of the day, or in each of the four."""
+    return reports.period_trips_by_borough(enriched(spark, data_dir), *([period] if period else PERIODS))
+
+
 def borough_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.borough_period_counts(enriched(spark, data_dir))
 
@@ -237,6 +251,13 @@ def same_area_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.same_area_edges(_graph(spark, data_dir))
 
 
+def zone_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips over three zones in which vehicles can circulate with passengers, and how many full rounds there are."""
+    from tripflow.operators.round_trips import round_trips
+
+    return round_trips(zone_route_counts(spark, data_dir).toDF("src", "dst", "trips"))
+
+
 def same_area_edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.same_area_edges(_graph(spark, data_dir)).agg(F.count(F.lit(1)).alias("edge_count"))
 
@@ -346,6 +367,13 @@ def zone_day_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_day_spikes(enriched(spark, data_dir), *MAIN_SPAN, k=3.0)
 
 
+def volume_anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which businesses, boroughs and periods the surplus or shortfall of each abnormal day came from."""
+    from tripflow.operators.anomalies import volume_breakdown
+
+    return volume_breakdown(enriched(spark, data_dir), *MAIN_SPAN, threshold=3.0)
+
+
 def wait_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripflow.operators.anomalies import wait_outliers
 

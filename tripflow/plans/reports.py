@@ -305,11 +305,11 @@ def low_volume_borough_periods(e: DataFrame, above: int = 0, below: int = 1000,
     return kept.select("Pickup_Borough", "trip_count", "time_of_day")
 
 
-def period_trips_by_borough(e: DataFrame, period: str = "evening") -> DataFrame:
-    """Trips of one period per pickup borough."""
-    counts = (e.where(F.col("time_of_day") == F.lit(period))
-              .groupBy("Pickup_Borough").agg(F.count(F.lit(1)).alias("trip_count")))
-    return counts.select("Pickup_Borough", "trip_count", F.lit(period).alias("time_of_day"))
+def period_trips_by_borough(e: DataFrame, *periods: str) -> DataFrame:
+    """Trips per pickup borough in each of the named periods."""
+    counts = (e.where(F.col("time_of_day").isin(list(periods)))
+              .groupBy("Pickup_Borough", "time_of_day").agg(F.count(F.lit(1)).alias("trip_count")))
+    return counts.select("Pickup_Borough", "trip_count", "time_of_day")
 
 
 def borough_period_counts(e: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
