@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tripflow.operators import graph
-from tripflow.plans import reports
+from tripflow.plans import pay_comparison, reports
 from tripflow.plans.context import enriched, new_work_dir
 from tripflow.schema import MAIN_MONTHS, PERIODS
 from tripflow.sources.reports import read_report, write_report
@@ -350,6 +350,19 @@ def trip_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(classify_lines(load_trip_files(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- pay comparisons
+
+
+def earnings_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each business's driver earnings changed from month to month: volume, pay on the same routes, or routes."""
+    return pay_comparison.earnings_change_breakdown(enriched(spark, data_dir))
+
+
+def like_for_like_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two businesses pay drivers for like trips, per month."""
+    return pay_comparison.like_for_like_pay(enriched(spark, data_dir))
+
+
 # ---------------------------------------------------------------- anomalies
 
 MAIN_SPAN = (dt.date(2023, 1, 1), dt.date(2023, 5, 31))
