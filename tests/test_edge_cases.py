@@ -186,6 +186,16 @@ def test_duplicate_rows_are_exact_despite_shared_fingerprints(spark):
     assert sorted(map(tuple, duplicate_rows(df, ["p", "q"]).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_duplicate_rows_are_counted_only_once_dealt_by_value(spark):
+    """Counting before the shuffle would hold nearly every row that a task scans in memory."""
+    from tripflow.operators.quality import duplicate_rows
+
+    df = text_frame(spark, [("a", "b"), ("a", "b")], ["p", "q"])
+    plan = duplicate_rows(df, ["p", "q"])._jdf.queryExecution().executedPlan().toString()
+    counting, dealing = plan.split("Exchange hashpartitioning(p")
+    assert "Aggregate" in counting and "Aggregate" not in dealing
+
+
 def test_sums_and_numbers_keep_every_digit(spark):
     from tripflow.functions.aggregates import exact_mean, exact_sum
     from tripflow.functions.parsing import epoch_seconds, lenient_number, utc_date

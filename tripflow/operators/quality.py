@@ -14,6 +14,9 @@ from tripflow.functions.parsing import epoch_seconds, lenient_number
 from tripflow.operators.enrich import fits_broadcast
 from tripflow.schema import BUSINESSES, NUMBER_COLUMNS, PERIODS, TRIP_COLUMNS
 
+# Parts that rows are dealt into by value. Spark writes up to this many straight to disk, without keeping rows in memory.
+ROW_PARTS = 200
+
 
 def _zone_ids(zones: DataFrame, name: str) -> DataFrame:
     ids = zones.select(F.col("LocationID").alias(name)).distinct()
@@ -56,8 +59,12 @@ def field_quality(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
-    """Distinct raw rows that occur more than once, with their number of copies (nulls compare equal)."""
-    return raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Distinct raw rows that occur more than once, with their number of copies (nulls compare equal).
+
+    Most rows occur once, so counting them before the shuffle would only fill the memory of the scanning tasks
+    with nearly every row they read. All copies of a row are dealt to one part and counted there.
+    """
+    return raw.repartition(ROW_PARTS, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def unmatched_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
