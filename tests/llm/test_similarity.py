@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tripflow.llm import jaccard_join
 from tripflow.llm.decontamination import benchmark_matches
 from tripflow.llm.jaccard_join import Similarity, similar_documents
 from tripflow.llm.toxicity import fit_texts, fit_toxicity, toxicity
-from tripflow.llm.vector_links import vector_links
+from tripflow.llm.vector_links import vector_links, whole_groups
 
 
 def smallest_reachable(ids, linked):
@@ -84,6 +85,26 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i, *_ in odd)
 
 
+def test_many_groups_share_a_batch_and_none_is_cut():
+    labels, filters = list("aaaabbbbbc"), [1, 1, 2, 2, 2, 2, 2, 2, 3, 3]
+    table = pa.table({"label": labels, "filter": filters, "row": range(10)})
+    expected = [[0, 1], [2, 3], [4, 5, 6, 7], [8], [9]]
+    for size, calls in ((10, 2), (3, 5), (1, 5)):
+        found = [[rows["row"][a:b].to_pylist() for a, b in zip(bounds, bounds[1:])]
+                 for rows, bounds in whole_groups(iter(table.to_batches(max_chunksize=size)), ["label", "filter"])]
+        assert sum(found, []) == expected and len(found) <= calls
+    assert list(whole_groups(iter([]), ["label"])) == []
+
+
+def test_vectors_of_several_sizes_and_repeated_ids(spark):
+    rows = [(1, [1.0, 2.0, 3.0], 1), (2, [2.0, 4.0, 6.0], 1), (2, [1.0, 2.0, 3.0], 1), (3, [1.0, 2.0, 3.0], 2), (4, [1.0, 2.0], 1),
+            (5, [3.0, 6.0], 1), (6, [1.0, None, 3.0], 1), (7, [1.0, 2.0, 3.0], None), (None, [5.0], 3), (8, [7.0], 3), (9, [-7.0], 3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").coalesce(1)
+    expected = [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False),
+                (6, 0, 6, True), (7, 0, 7, True), (None, 1, 8, False), (8, 1, 8, True), (9, 0, 9, True)]
+    assert sorted(map(tuple, vector_links(df).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_benchmark_items_are_found_also_with_other_values(spark):
     item = "A train leaves Springfield at 9 am and covers 120 km in 2 hours. How fast does Maria see it pass by the old bridge?"
     other = item.replace("120", "300").replace("Maria", "Peter")

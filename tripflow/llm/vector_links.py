linked_embeddings: handle vectors and filters by the batch

Symptom: Linking embeddings took 2821 CPU seconds per GB of input, most of them in Python (2137; JVM 655, GC 20).
Evidence: The comparison step started one Python call for each filter, and most filters have two or three members; the step before it scored each vector alone. Together they took 55 of the run's task seconds.
Fix: Rows are sorted by filter and compared a batch of filters at a time, and the filters of a whole batch of vectors are scored together, from only those sums that can be among the best.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 336 -> 189 s, shuffle 0.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3086 -> 570 s, shuffle 6.11 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 342 -> 232 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,41 +51,48 @@ def codewords(caps: CapFilters, size: int) -> list[np.ndarray]:
     return out
 
 
-def passed_filters(unit: np.ndarray, caps: CapFilters) -> np.ndarray:
-    """Numbers of the filters with the highest scores for one unit vector.
+def passed_filters(units: np.ndarray, caps: CapFilters) -> np.ndarray:
+    """Numbers of the filters with the highest scores for each unit vector, a row each.
 
     The best sums of two lists only use the best entries of each, so the blocks are merged one after another.
+    The sum of entries i and j has (i + 1) * (j + 1) - 1 sums before it that are no smaller.
     """
-    words = codewords(caps, len(unit))
+    words = codewords(caps, units.shape[1])
     cuts = np.cumsum([w.shape[1] for w in words])[:-1]
-    scores, numbers = np.zeros(1), np.zeros(1, dtype=np.int64)
-    for block, part in zip(words, np.split(unit, cuts), strict=True):
-        own = block @ part
-        best = np.argsort(-own, kind="stable")[: caps.each]
-        sums = np.add.outer(scores, own[best]).reshape(-1)
-        top = np.argsort(-sums, kind="stable")[: caps.each]
-        scores, numbers = sums[top], np.add.outer(numbers * caps.words, best).reshape(-1)[top]
-    return np.sort(numbers)
-
-
-def unit_vector(values: np.ndarray) -> np.ndarray | None:
-    """The vector in double precision at length 1; None if it has no direction."""
-    values = values.astype(np.float64)
-    if not len(values) or not np.isfinite(values).all() or not values.any():
-        return None
-    values = values / np.abs(values).max()
-    return values / np.linalg.norm(values)
+    scores, numbers = np.zeros((len(units), 1)), np.zeros((len(units), 1), dtype=np.int64)
+    for block, part in zip(words, np.split(units, cuts, axis=1), strict=True):
+        own = (block @ part[:, :, None])[:, :, 0]  # one product per vector, so equal vectors have equal scores
+        best = np.argsort(-own, axis=1, kind="stable")[:, : caps.each]
+        rank = np.arange(1, caps.each + 1)
+        i, j = np.nonzero(np.outer(rank[: scores.shape[1]], rank[: best.shape[1]]) <= caps.each)
+        sums = scores[:, i] + np.take_along_axis(own, best, axis=1)[:, j]
+        top = np.argsort(-sums, axis=1, kind="stable")[:, : caps.each]
+        scores = np.take_along_axis(sums, top, axis=1)
+        numbers = np.take_along_axis(numbers[:, i] * caps.words + best[:, j], top, axis=1)
+    return np.sort(numbers, axis=1)
+
+
+def unit_vectors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have a direction, and those rows in double precision at length 1."""
+    some = np.isfinite(values).all(axis=1) & values.any(axis=1)
+    values = values[some].astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return some, values / np.sqrt(np.vecdot(values, values))[:, None]
 
 
 def _with_filters(caps: CapFilters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units, filters = [], []
-            for value, label in zip(batch["embedding"], batch["label"].is_valid(), strict=True):
-                plain = value.is_valid and label.as_py() and not value.values.null_count
-                unit = unit_vector(value.values.to_numpy(zero_copy_only=False)) if plain else None
-                units.append(unit)
-                filters.append(None if unit is None else passed_filters(unit, caps))
+        for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
+            vectors = batch["embedding"]
+            sizes = np.where(batch["label"].is_valid(), pc.list_value_length(vectors).fill_null(0), 0)
+            sizes[pc.list_parent_indices(vectors).filter(vectors.flatten().is_null())] = 0
+            units, filters = [None] * len(sizes), [None] * len(sizes)
+            for size in np.unique(sizes[sizes > 0]):
+                places = np.flatnonzero(sizes == size)
+                values = vectors.take(pa.array(places)).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                some, found = unit_vectors(values)
+                for place, unit, passed in zip(places[some], found, passed_filters(found, caps), strict=True):
+                    units[place], filters[place] = unit, passed
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["vec_id"], batch["label"].cast(pa.string()), pa.array(units, pa.list_(pa.float64())),
                  pa.array(filters, pa.list_(pa.int64()))], ["row", "vec_id", "label", "unit", "filters"])
@@ -91,39 +100,64 @@ def _with_filters(caps: CapFilters):
     return run
 
 
-def _shares_earlier(filters: list[np.ndarray], own: int) -> np.ndarray:
+def _shares_earlier(filters: np.ndarray, own: int) -> np.ndarray:
     """For each two members whether they share a filter with a smaller number than ``own``."""
-    earlier = [f[f < own] for f in filters]
-    number = np.unique(np.concatenate(earlier), return_inverse=True)[1]
+    member, place = np.nonzero(filters < own)
+    number = np.unique(filters[member, place], return_inverse=True)[1]
     marks = np.zeros((len(filters), int(number.max(initial=-1)) + 1), dtype=np.float32)
-    marks[np.repeat(np.arange(len(filters)), [len(f) for f in earlier]), number] = 1
+    marks[member, number] = 1
     return marks @ marks.T > 0
 
 
-def _link_members(least: float):
-    def run(table: pa.Table) -> pa.Table:
-        members = table.combine_chunks()
-        rows = members["row"].to_numpy()
-        units = members["unit"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        close = units @ units.T >= least
-        np.fill_diagonal(close, False)
-        if members["low"][0].as_py() != members["high"][0].as_py():
-            side = members["block"].to_numpy()
-            close &= side[:, None] != side[None, :]
-        some = np.flatnonzero(close.any(axis=1))
-        close, rows = close[np.ix_(some, some)], rows[some]
-        counts, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        if len(rows):
-            filters = [f.values.to_numpy() for f in members["filters"].take(pa.array(some))]
-            counts = (close & ~_shares_earlier(filters, members["filter"][0].as_py())).sum(axis=1)
-            while True:
-                lower = np.minimum(root, np.where(close, root[None, :], len(rows)).min(axis=1))
-                if (lower == root).all():
-                    break
-                root = lower
-        return pa.table({"row": rows, "links": counts, "root": rows[root]})
-
-    run.__annotations__ = {"table": pa.Table, "return": pa.Table}
+def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of rows sorted by ``key``, cut so that no group spans two, each with the places where its groups start and end."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        changes = [pc.not_equal(rows[c][1:], rows[c][:-1]).to_numpy(zero_copy_only=False) for c in key]
+        starts = np.flatnonzero(np.logical_or.reduce(changes)) + 1
+        if len(starts):
+            yield rows[: starts[-1]], np.append(0, starts)
+        rest = rows[starts[-1] :] if len(starts) else rows
+    if rest is not None and rest.num_rows:
+        yield rest, np.array([0, rest.num_rows])
+
+
+def _links(units: np.ndarray, filters: np.ndarray, sides: np.ndarray | None, own: int, least: float) -> tuple[np.ndarray, ...]:
+    """Members of filter ``own`` that link within it, their links not found in an earlier filter, and the first member each reaches.
+
+    With ``sides`` only members of different sides are compared.
+    """
+    close = units @ units.T >= least
+    np.fill_diagonal(close, False)
+    if sides is not None:
+        close &= sides[:, None] != sides[None, :]
+    some = np.flatnonzero(close.any(axis=1))
+    if not len(some):
+        return some, some, some
+    close, root = close[np.ix_(some, some)], np.arange(len(some))
+    counts = (close & ~_shares_earlier(filters[some], own)).sum(axis=1)
+    while True:
+        lower = np.minimum(root, np.where(close, root[None, :], len(some)).min(axis=1))
+        if (lower == root).all():
+            return some, counts, some[root]
+        root = lower
+
+
+def _link_members(least: float, key: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members, bounds in whole_groups(batches, key):
+            rows, own, side, low, high = (members[c].to_numpy() for c in ("row", "filter", "block", "low", "high"))
+            lists = [(members[c].offsets.to_numpy(), members[c].values.to_numpy()) for c in ("unit", "filters")]
+            found = []
+            for a, b in pairwise(bounds):
+                units, filters = (values[at[a] : at[b]].reshape(b - a, -1) for at, values in lists)
+                some, counts, root = _links(units, filters, side[a:b] if low[a] != high[a] else None, own[a], least)
+                if len(some):
+                    found.append((rows[a + some], counts, rows[a + root]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["row", "links", "root"])
+
     return run
 
 
@@ -150,8 +184,10 @@ def vector_links(vectors: DataFrame, least: float = 0.98, caps: CapFilters = Cap
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
              .drop("blocks", "other"))
-    found = (dealt.join(table.select("row", "unit", "filters"), "row").groupBy(*key, "low", "high")
-             .applyInArrow(_link_members(least), "row long, links long, root long"))
+    # Most filters have few members, so many filters are compared in one call.
+    group = [*key, "low", "high"]
+    found = (dealt.join(table.select("row", "unit", "filters"), "row").repartition(*group).sortWithinPartitions(*group)
+             .mapInArrow(_link_members(least, group), "row long, links long, root long"))
     found.groupBy("row", "root").agg(F.sum("links").alias("links")).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = connected_components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
