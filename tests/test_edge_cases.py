@@ -196,6 +196,23 @@ def test_duplicate_rows_are_counted_only_once_dealt_by_value(spark):
     assert "Aggregate" in counting and "Aggregate" not in dealing
 
 
+def test_rows_that_occur_once_are_left_out_before_they_are_dealt(spark):
+    from tripflow.operators.quality import rows_that_may_repeat
+
+    df = spark.range(3000).selectExpr("cast(id % 2990 as string) as p", "cast(null as string) as q")
+    some = [r["p"] for r in rows_that_may_repeat(df, ["p", "q"]).collect()]
+    assert all(some.count(str(i)) == 2 for i in range(10)) and len(some) < 30
+
+
+def test_duplicate_rows_are_exact_with_a_full_bitmap(spark, monkeypatch):
+    from tripflow.operators import quality
+
+    monkeypatch.setattr(quality, "BITMAP_WORDS", 1)
+    df = spark.range(3000).selectExpr("cast(id % 2000 as string) as p", "nullif(id % 2, 0) as q")
+    got = {(r["p"], r["q"]): r["copies"] for r in quality.duplicate_rows(df, ["p", "q"]).collect()}
+    assert got == {(str(i), i % 2 or None): 2 for i in range(1000)}
+
+
 def test_sums_and_numbers_keep_every_digit(spark):
     from tripflow.functions.aggregates import exact_mean, exact_sum
     from tripflow.functions.parsing import epoch_seconds, lenient_number, utc_date

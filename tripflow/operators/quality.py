duplicate_trip_rows: shuffle row hashes, and in full only rows that may repeat

Symptom: The search for repeated trips wrote and read 264 MB of shuffle for 0.04 GB of input.
Evidence: All nine text columns of all 5025110 trips were shuffled, though only 25110 different rows occur more than once.
Fix: 64-bit hashes of the rows are shuffled and counted first. Those that repeat are marked in a bitmap of at most 262144 words, which is broadcast, and only rows with a mark are dealt by value and compared in full. The trips are read twice for this.
Effect: at 1 GB of input CPU 394 -> 386 s, shuffle 2.64 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 1624 -> 1236 s, shuffle 15.80 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 5.34 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 384 -> 329 s, shuffle 2.62 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -1,7 +1,8 @@
 """Data-quality checks on the raw trip records and the zone lookup.
 
 Each check is one pass over the raw rows with conditional counts, so the
-profile of every column costs a single scan. Lookup membership uses the
+profile of every column costs a single scan; only the search for repeated rows
+reads them twice, to shuffle few of them. Lookup membership uses the
 distinct lookup ids, broadcast after a bounded size check.
 """
 
@@ -16,6 +17,9 @@ from tripflow.schema import BUSINESSES, NUMBER_COLUMNS, PERIODS, TRIP_COLUMNS
 
 # Parts that rows are dealt into by value. Spark writes up to this many straight to disk, without keeping rows in memory.
 ROW_PARTS = 200
+# Words of 64 bits, and so the most rows, in the bitmap of repeated hashes, whatever the number of trips.
+# A fuller bitmap only lets more rows through to the exact comparison.
+BITMAP_WORDS = 1 << 18
 
 
 def _zone_ids(zones: DataFrame, name: str) -> DataFrame:
@@ -58,13 +62,29 @@ def field_quality(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return wide.select("row_count", cells).select("c.column_name", "row_count", "c.null_count", "c.invalid_count")
 
 
+def rows_that_may_repeat(raw: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
+    """``columns`` of all rows that occur more than once, and of few others.
+
+    Only hashes of the rows are shuffled. Those that repeat are marked in a bitmap, which is broadcast.
+    """
+    hashed = raw.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    word = F.shiftright("_hash", 6).bitwiseAND(BITMAP_WORDS - 1)
+    bit = F.col("_hash").bitwiseAND(63).cast("int")
+    repeated = hashed.select("_hash").repartition(ROW_PARTS, "_hash").groupBy("_hash").count().where("count > 1")
+    bitmap = (repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+              .checkpoint())
+    return hashed.join(F.broadcast(bitmap), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).select(*columns)
+
+
 def duplicate_rows(raw: DataFrame, columns=TRIP_COLUMNS) -> DataFrame:
     """Distinct raw rows that occur more than once, with their number of copies (nulls compare equal).
 
-    Most rows occur once, so counting them before the shuffle would only fill the memory of the scanning tasks
-    with nearly every row they read. All copies of a row are dealt to one part and counted there.
+    Rows are compared in full, but most occur once and are left out before the shuffle. Counting before it could
+    fill the memory of the scanning tasks with nearly every row they read, if many rows occur in two files. All
+    copies of a row are dealt to one part and counted there.
     """
-    return raw.repartition(ROW_PARTS, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    some = rows_that_may_repeat(raw, columns)
+    return some.repartition(ROW_PARTS, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def unmatched_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
