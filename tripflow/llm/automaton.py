document_secrets: walk only parts with a match byte by byte

Symptom: Searching documents for credentials took 111 CPU seconds per GB of input, 99 of them in Python.
Evidence: A Python loop took one turn for each byte of every text to note where matches end, though only 151 of 6000 documents had a match. It was most of the scan's time; encoding texts was next, with a Python call for each accented letter.
Fix: One reduce over the automaton's rows tells whether a part of 1024 bytes has a match, and the loop only goes through parts that do. Texts are encoded as Latin-1, which leaves fewer letters to such calls.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 240 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1096 -> 636 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 166 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -159,6 +159,13 @@ class Automaton:
     table: np.ndarray
     found: np.ndarray
 
+    def until_match(self) -> Automaton:
+        """The same automaton, but it stays in the first state that has a match."""
+        matched = np.flatnonzero(self.found)
+        table = self.table.copy()
+        table[matched] = matched[:, None]
+        return Automaton(table, self.found)
+
     def rows(self) -> list[list]:
         """The table as rows that hold the next rows themselves, each with its found bits as entry 256."""
         rows: list[list] = [[] for _ in self.found]

@@ -7,7 +7,8 @@ import hashlib
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import getitem
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -51,6 +52,9 @@ TOKEN_RULES = (
 )
 RULES = BASE_RULES + TOKEN_RULES
 
+# Bytes that are searched at once for any match.
+PART = 1024
+
 codecs.register_error("one_byte_each", lambda e: (b"\xff" * (e.end - e.start), e.end))
 
 
@@ -59,19 +63,35 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...]) -> None:
         self.rules = rules
-        self.first_row = compile_rules([r.pattern for r in rules]).rows()[0]
+        automaton = compile_rules([r.pattern for r in rules])
+        every, until_match = automaton.rows(), automaton.until_match().rows()
+        # As entry 257 each row has its twin, which stands for the same state.
+        for row, twin in zip(every, until_match, strict=True):
+            row.append(twin)
+            twin.append(row)
+        self.first_row = until_match[0]
         self.starts = [StartFinder(r.pattern) for r in rules]
         self.whole = [re.compile(r.pattern) for r in rules]
         self.rest = [re.compile(r.rest) if r.rest else None for r in rules]
 
     def ends(self, data: bytes) -> list[list[int]]:
-        """For each rule the ends of its matches, from one pass over the bytes."""
+        """For each rule the ends of its matches.
+
+        One pass over the bytes tells which parts have matches, and only those are gone through byte by byte.
+        """
         hits = []
         row = self.first_row
-        for i, byte in enumerate(data):
-            row = row[byte]
-            if row[256]:
-                hits.append((i + 1, row[256]))
+        for at in range(0, len(data), PART):
+            part = data[at : at + PART]
+            after = reduce(getitem, part, row)
+            if after[256]:
+                after = row[257]
+                for end, byte in enumerate(part, at + 1):
+                    after = after[byte]
+                    if after[256]:
+                        hits.append((end, after[256]))
+                after = after[257]
+            row = after
         out: list[list[int]] = [[] for _ in self.rules]
         for end, bits in hits:
             for k, ends in enumerate(out):
@@ -84,7 +104,7 @@ class Scanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """Every secret, by start and then in the order of the rules."""
-        data = text.encode("ascii", "one_byte_each")
+        data = text.encode("latin-1", "one_byte_each")
         found = []
         for k, ends in enumerate(self.ends(data)):
             rule, least = self.rules[k], 0
