document_secrets: merge the states of each rule before combining rules

Symptom: The first search for credentials took 33 CPU seconds over 0.1 GB, 27 of them in Python, against 6 for a later search of the same texts.
Evidence: Every Python process compiles the rules for itself. The rules' states were combined before any were merged, and few of those combinations were left in the end.
Fix: Each rule's automaton is minimised alone, and then the small ones are combined. The result is the same table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 240 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1096 -> 636 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 166 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,7 @@ lengthen the match or end it; ``compile_rules`` refuses other rules.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
 from re import _constants as ops
 from re import _parser as parser
@@ -198,26 +199,40 @@ def _minimise(table: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndar
     return number[groups[table[keep]]], found[keep]
 
 
-def compile_rules(patterns: list[str]) -> Automaton:
-    """One minimal automaton that searches for all patterns at once."""
-    rules = [_Search(p) for p in patterns]
-    classes = _byte_classes(rules)
-    samples = [int(np.flatnonzero(classes == c)[0]) for c in range(classes.max() + 1)]
-    start = tuple(r.start for r in rules)
+def _explore(start: Hashable, step: Callable, symbols: Sequence[int]) -> tuple[list, np.ndarray]:
+    """All states that can be reached from ``start``, and for each state and symbol the number of the next one."""
     number, todo, table = {start: 0}, [start], []
     for state in todo:
         row = []
-        for byte in samples:
-            after = tuple(r.step(s, byte) for r, s in zip(rules, state, strict=True))
+        for symbol in symbols:
+            after = step(state, symbol)
             if after not in number:
                 if len(number) >= MAX_STATES:
-                    raise ValueError("the rules need too many states together")
+                    raise ValueError("the rules need too many states")
                 number[after] = len(todo)
                 todo.append(after)
             row.append(number[after])
         table.append(row)
-    found = np.array([sum(1 << k for k, s in enumerate(state) if _Search.matched(s)) for state in todo])
-    small, found = _minimise(np.array(table), found)
+    return todo, np.array(table)
+
+
+def compile_rules(patterns: list[str]) -> Automaton:
+    """One minimal automaton that searches for all patterns at once.
+
+    Each rule is minimised alone first, as the states of the rules multiply.
+    """
+    rules = [_Search(p) for p in patterns]
+    classes = _byte_classes(rules)
+    samples = [int(np.flatnonzero(classes == c)[0]) for c in range(classes.max() + 1)]
+    alone = []
+    for rule in rules:
+        states, table = _explore(rule.start, rule.step, samples)
+        alone.append(_minimise(table, np.array([rule.matched(s) for s in states])))
+    tables = [table.tolist() for table, _ in alone]
+    states, table = _explore((0,) * len(rules), lambda state, c: tuple([t[s][c] for t, s in zip(tables, state, strict=True)]),
+                             range(len(samples)))
+    found = sum(matched[numbers].astype(np.int64) << k for k, ((_, matched), numbers) in enumerate(zip(alone, np.array(states).T, strict=True)))
+    small, found = _minimise(table, found)
     return Automaton(small[:, classes].astype(np.int32), found)
 
 
